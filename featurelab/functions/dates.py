@@ -63,3 +63,12 @@ def month_starts_between(start: Column, end_inclusive: Column) -> Column:
     """Array of month starts from ``start``'s month to ``end_inclusive``'s month; empty if reversed."""
     s, e = F.trunc(start, "month"), F.trunc(end_inclusive, "month")
     return F.when(s <= e, F.sequence(s, e, F.expr("interval 1 month"))).otherwise(F.array().cast("array<date>"))
+
+
+def utc_date(ts, session_tz: str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone is."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), session_tz))
+
+
+def utc_month_start(ts, session_tz: str) -> Column:
+    return F.trunc(utc_date(ts, session_tz), "month")

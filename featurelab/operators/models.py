@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from featurelab.operators.evaluation import auc_gini
 
 
-def logistic_for_c(c: float, n_rows: int, max_iter: int = 500, tol: float = 1e-9,
+def logistic_for_c(c: float, n_rows: int, max_iter: int = 200, tol: float = 1e-7,
                    label: str = "label", features: str = "features") -> LogisticRegression:
     """L2 logistic regression with the inverse-strength convention: minimise
     C * sum(log-loss) + |w|^2 / 2, intercept unpenalised. MLlib averages the loss, so
@@ -33,7 +33,7 @@ def forest(trees: int, seed: int = 42, max_depth: int = 10, label: str = "label"
                                   featuresCol=features, subsamplingRate=1.0, featureSubsetStrategy="sqrt")
 
 
-def network(n_inputs: int, hidden: int, seed: int = 42, max_iter: int = 200, label: str = "label",
+def network(n_inputs: int, hidden: int, seed: int = 42, max_iter: int = 100, label: str = "label",
             features: str = "features") -> MultilayerPerceptronClassifier:
     """Fully connected network with one hidden layer; no dropout and no weight penalty."""
     return MultilayerPerceptronClassifier(layers=[n_inputs, hidden, 2], seed=seed, maxIter=max_iter,
@@ -45,7 +45,7 @@ def tree(max_depth: int = 6, seed: int = 42, label: str = "label", features: str
 
 
 def svc(reg: float = 0.01, label: str = "label", features: str = "features") -> LinearSVC:
-    return LinearSVC(regParam=reg, maxIter=200, labelCol=label, featuresCol=features)
+    return LinearSVC(regParam=reg, maxIter=100, tol=1e-6, labelCol=label, featuresCol=features)
 
 
 def positive_probability(pred: DataFrame, col: str = "probability", out: str = "score") -> DataFrame:
@@ -146,6 +146,7 @@ def fold_confusion(df: DataFrame, prep: Pipeline, estimator_for, fold_col: str =
         tr = tr.select(label, "features").persist()
         n = tr.count()
         model = estimator_for(n, vector_size(tr)).fit(tr)
+        tr.unpersist()
         p = positive_probability(model.transform(va.select(label, "features")))
         p = p.select(F.lit(f).alias("fold"), F.col(label).alias("y"),
                      (F.col("score") > threshold).cast("int").alias("pred"))

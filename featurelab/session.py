@@ -83,3 +83,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder.
+
+    Iterative fits and cross-validation loops read their input many times; a reliable
+    checkpoint keeps them from recomputing cleaning, splits and fold numbering on every
+    pass, and survives the loss of an executor (unlike a local checkpoint).
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
