@@ -17,6 +17,7 @@ from featurelab.operators import splits as SP
 from featurelab.operators import statistics as ST
 from featurelab.operators.ordered import approx_medians, exact_medians, non_null_counts, values_at_ranks
 from featurelab.plans.loan import PRODUCT_BANDS
+from featurelab.session import output_dir
 from featurelab.sources.tables import read_table
 
 CATEGORICALS = ["cd_act_giro", "cd_suc_alta_cte", "ctzshp_cntry1_cd", "ctzshp_cntry2_cd", "res_cntry_cd", "cd_ocupacion"]
@@ -35,13 +36,15 @@ def cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning and splits
 
-def aml_case_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Clean the cases and publish the training table plus a one-row report of removed rows.
+def aml_case_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the cases and publish the training table plus a one-row report of removed rows
+    under ``out_dir`` (by default the session's output folder for this job).
 
     The report counts rows without id and rows merged as repeats; the table is written with
     overwrite, so a rerun replaces it.
     """
     raw = cases(spark, data_dir)
+    out_dir = out_dir or output_dir(spark, "aml_case_cleaning")
     path = f"{out_dir.rstrip('/')}/aml_cases_clean"
     C.clean_cases(raw).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
