@@ -48,6 +48,19 @@ def svc(reg: float = 0.01, label: str = "label", features: str = "features") ->
     return LinearSVC(regParam=reg, maxIter=100, tol=1e-6, labelCol=label, featuresCol=features)
 
 
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache a training frame with a partition count proportional to its rows.
+
+    Iterative optimisers run one job per iteration; thousands of near-empty partitions
+    would make each iteration pay task overhead for nothing. Large frames keep their layout.
+    """
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    if target < df.rdd.getNumPartitions():
+        df = df.coalesce(target)
+    return df.persist()
+
+
 def positive_probability(pred: DataFrame, col: str = "probability", out: str = "score") -> DataFrame:
     return pred.withColumn(out, vector_to_array(F.col(col))[1])
 

@@ -78,51 +78,36 @@ def values_at_ranks(df: DataFrame, wanted: dict[str, list[int]], counts: dict[st
 
 def _rank_in_brackets(df: DataFrame, brackets: dict[tuple[str, int], tuple]) -> dict[tuple[str, int], float]:
     """For each (column, rank) with bracket [lo, hi]: count values below lo, rank the
-    distinct values inside the bracket and pick the one covering the rank."""
+    distinct values inside the bracket and pick the one covering the rank.
+
+    The brackets form a small table (one row per requested rank) joined to the value stream
+    by column name with a broadcast; values outside every bracket are dropped map-side, and
+    duplicates inside a bracket are counted before the per-rank window.
+    """
+    keys = list(brackets)
     below_aggs = []
     for i, ((c, r), (lo, hi)) in enumerate(brackets.items()):
         x = F.col(c).cast("double")
         below_aggs.append(F.count(F.when(x < F.lit(lo), 1)).alias(f"b{i}") if lo is not None
                           else F.lit(0).alias(f"b{i}"))
     below_row = df.agg(*below_aggs).first()
+    spark = df.sparkSession
+    rows = [(i, c, r, lo, hi, int(below_row[f"b{i}"])) for i, ((c, r), (lo, hi)) in enumerate(brackets.items())]
+    targets = spark.createDataFrame(rows, "t int, col_name string, r long, lo double, hi double, below long")
     long = _long(df, sorted({c for c, _ in brackets}))
-    conds = []
-    for (c, r), (lo, hi) in brackets.items():
-        cond = F.col("col_name") == c
-        if lo is not None:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        conds.append(cond)
-    inside = long.where(_any(conds)).groupBy("col_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    rows = []
-    for i, ((c, r), (lo, hi)) in enumerate(brackets.items()):
-        cond = F.col("col_name") == c
-        if lo is not None:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        part = inside.where(cond).select(F.lit(i).alias("t"), "v", "cnt",
-                                          F.lit(int(below_row[f"b{i}"])).alias("below"), F.lit(r).alias("r"))
-        rows.append(part)
-    allp = rows[0]
-    for p in rows[1:]:
-        allp = allp.unionByName(p)
+    cond = ((long["col_name"] == targets["col_name"])
+            & (targets["lo"].isNull() | (long["v"] >= targets["lo"]))
+            & (targets["hi"].isNull() | (long["v"] <= targets["hi"])))
+    inside = (long.join(F.broadcast(targets), cond)
+              .groupBy("t", "v").agg(F.count(F.lit(1)).alias("cnt"), F.first("below").alias("below"),
+                                     F.first("r").alias("r")))
     w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hit = (allp.withColumn("cum", F.col("below") + F.sum("cnt").over(w))
+    hit = (inside.withColumn("cum", F.col("below") + F.sum("cnt").over(w))
            .where((F.col("cum") - F.col("cnt") <= F.col("r")) & (F.col("r") < F.col("cum")))
            .select("t", "v").collect())
-    keys = list(brackets)
     return {keys[row["t"]]: row["v"] for row in hit}
 
 
-def _any(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
                     counts: dict[str, int] | None = None) -> dict[tuple[str, float], float | None]:
     """Quantiles by linear interpolation between order statistics at position p*(n-1).

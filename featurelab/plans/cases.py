@@ -214,7 +214,7 @@ def null_ratio_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.correlation_pairs(read_table(spark, data_dir, "products"), PRODUCT_BANDS)
+    return S.correlation_table(read_table(spark, data_dir, "products"), PRODUCT_BANDS)
 
 
 def correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,14 +188,15 @@ def category_vocabulary(spark: SparkSession, data_dir: str, max_values: int = 20
                 raise ValueError(f"{table}.{c} has more than {max_values} distinct values")
             for v in sorted(vals):
                 vocab.append((c, v, f"{c}_{re.sub(r'[^0-9a-zA-Z]+', '_', v).strip('_') or 'blank'}_cnt"))
-    names = [n for _, _, n in vocab]
-    seen = {}
-    fixed = []
+    # Spark resolves column names case-insensitively, so 'PEN' and 'pen' must not share a name.
+    fixed, taken = [], set()
     for c, v, n in vocab:
-        if names.count(n) > 1:
-            seen[n] = seen.get(n, 0) + 1
-            n = f"{n}_{seen[n]}"
-        fixed.append((c, v, n))
+        name, k = n, 1
+        while name.lower() in taken:
+            k += 1
+            name = f"{n[:-4]}_{k}_cnt"
+        taken.add(name.lower())
+        fixed.append((c, v, name))
     return fixed
 
 

@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "featurelab",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = "12g"
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
