@@ -173,3 +173,20 @@ def fold_confusion(df: DataFrame, prep: Pipeline, estimator_for, fold_col: str =
     tp, tn, fp, fn = (F.col(c) for c in ("tp", "tn", "fp", "fn"))
     return g.select(F.col("fold").cast("int"), "tp", "tn", "fp", "fn", accuracy(tp, tn, fp, fn).alias("accuracy"),
                     sensitivity(tp, fn).alias("sensitivity"), specificity(tn, fp).alias("specificity"))
+
+
+def out_of_fold_scores(df: DataFrame, prep: Pipeline, setting: Setting, fold_col: str = "fold",
+                       label: str = "label", k: int = 5) -> DataFrame:
+    """``(fold, y, score)`` where every row is scored by a model that never saw it."""
+    preds = None
+    for f in range(k):
+        train = df.where(F.col(fold_col) != f)
+        valid = df.where(F.col(fold_col) == f)
+        pm = prep.fit(train)
+        tr = sized_for_fitting(pm.transform(train).select(label, "features"))
+        model = make_estimator(setting, tr.count(), vector_size(tr), label).fit(tr)
+        tr.unpersist()
+        p = positive_probability(model.transform(pm.transform(valid)))
+        p = p.select(F.lit(f).alias("fold"), F.col(label).cast("int").alias("y"), "score")
+        preds = p if preds is None else preds.unionByName(p)
+    return preds

@@ -216,3 +216,41 @@ def refit_top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
     return M.fold_confusion(rows, prep(), lambda n, d: M.forest(CHOSEN_TREES, label=LABEL), label=LABEL,
                             extra_stage=_Slice())
 
+
+
+def aml_risk_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: clean, split, select on training rows, preprocess, compare the logistic,
+    forest and network families by five-fold AUC, choose the F1-best threshold on
+    out-of-fold scores, refit on all training rows and report holdout metrics per
+    occupation segment (plus an ``ALL`` row).
+
+    ``(model, threshold, cd_ocupacion, n, tp, fp, fn, f1)``.
+    """
+    from featurelab.operators.evaluation import best_f1_threshold, metrics_by_group, threshold_sweep
+    from featurelab.operators.selection import select_features
+
+    train, test = split_cases(spark, data_dir)
+    report = select_features(train, NUMERIC_FEATURES, ENCODED, "flg_lavado", normality_gate=False)
+    dropped = sorted({r[0] for r in report.where("dropped").select("col_name").collect()})
+    if len(dropped) >= len(NUMERIC_FEATURES) + len(ENCODED):
+        dropped = []
+    pipe = prep(dropped)
+    folds = _with_folds(train)
+    settings = [M.Setting("logistic", 0.001), M.Setting("logistic", 0.01), M.Setting("forest", 30.0),
+                M.Setting("network", 8.0)]
+    res = M.cross_validated_auc(folds, pipe, settings, label=LABEL).collect()
+    top = max(res, key=lambda r: (r["mean_auc"] if r["mean_auc"] is not None else -1.0, -r["param"]))
+    setting = M.Setting(top["family"], top["param"])
+    oof = M.out_of_fold_scores(folds, pipe, setting, label=LABEL)
+    best = best_f1_threshold(threshold_sweep(oof, "y", "score")).first()
+    threshold = float(best["threshold"]) if best else 0.5
+    pm = pipe.fit(train)
+    tr = M.sized_for_fitting(pm.transform(train).select(LABEL, "features"))
+    model = M.make_estimator(setting, tr.count(), M.vector_size(tr), LABEL).fit(tr)
+    tr.unpersist()
+    scored = M.positive_probability(model.transform(pm.transform(test))).withColumn(
+        "predicted", (F.col("score") > threshold).cast("int")).withColumn("y", F.col("flg_lavado"))
+    seg = metrics_by_group(scored, F.col("cd_ocupacion"), "cd_ocupacion", "y", "predicted")
+    overall = metrics_by_group(scored, F.lit("ALL"), "cd_ocupacion", "y", "predicted")
+    return seg.unionByName(overall).select(F.lit(setting.describe()).alias("model"),
+                                           F.lit(threshold).alias("threshold"), "*")
