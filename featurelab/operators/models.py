@@ -106,7 +106,7 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
         pm = prep.fit(train)
-        tr = pm.transform(train).select(label, "features").persist()
+        tr = sized_for_fitting(pm.transform(train).select(label, "features"))
         va = pm.transform(valid).select(label, "features").persist()
         n = tr.count()
         n_in = vector_size(tr)
@@ -156,7 +156,7 @@ def fold_confusion(df: DataFrame, prep: Pipeline, estimator_for, fold_col: str =
         va = pm.transform(valid)
         if extra_stage is not None:
             tr, va = extra_stage.transform(tr), extra_stage.transform(va)
-        tr = tr.select(label, "features").persist()
+        tr = sized_for_fitting(tr.select(label, "features"))
         n = tr.count()
         model = estimator_for(n, vector_size(tr)).fit(tr)
         tr.unpersist()

@@ -172,7 +172,8 @@ class DropColumns(Transformer, _ColumnStage, DefaultParamsReadable, DefaultParam
 def preprocess_pipeline(numeric: list[str], categorical: list[str], dropped: list[str] | None = None,
                         exact_median: bool = True, features_col: str = "features") -> Pipeline:
     """Drop selected columns; fill null categories with 'Missing', index by frequency
-    (unseen values get their own, dropped slot) and one-hot encode; median-impute and
+    (unseen values take the last index, whose one-hot slot is the dropped one, so they
+    encode as all zeros); median-impute and
     standardise numerics; assemble one vector, categoricals first."""
     dropped = list(dropped or [])
     cats = [c for c in categorical if c not in dropped]
@@ -183,7 +184,7 @@ def preprocess_pipeline(numeric: list[str], categorical: list[str], dropped: lis
                    StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
                                  stringOrderType="frequencyDesc", handleInvalid="keep"),
                    OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__ohe" for c in cats],
-                                 handleInvalid="keep", dropLast=True)]
+                                 dropLast=True)]
     if nums:
         stages += [MedianImputer([c for c in nums], [f"{c}__imp" for c in nums], approximate=not exact_median),
                    Standardizer([f"{c}__imp" for c in nums], [f"{c}__std" for c in nums], ddof=0)]

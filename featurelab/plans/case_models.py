@@ -41,7 +41,9 @@ def split_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return c.where(F.col("side") == "train").drop("side"), c.where(F.col("side") == "test").drop("side")
 
 
-def prep(dropped=None, exact=True):
+def prep(dropped=None, exact=False):
+    """Case preprocessing; model jobs use one-pass approximate medians for imputation (the
+    exact order statistics are kept for the jobs whose output is the imputed values)."""
     return PP.preprocess_pipeline(NUMERIC_FEATURES, ENCODED, dropped, exact_median=exact)
 
 
@@ -134,7 +136,7 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted preprocessing applied to every cleaned case: id, label and the feature vector."""
     train, _ = split_cases(spark, data_dir)
     rows = labelled_cases(spark, data_dir)
-    pm = prep().fit(train)
+    pm = prep(exact=True).fit(train)
     return pm.transform(rows).select("cust_intrl_id", "flg_lavado", vector_to_array("features").alias("features"))
 
 

@@ -225,10 +225,9 @@ def quote_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         H.SpineRunningCount(out="num_sols"),
         H.AsOf(typed_demographics(spark, data_dir), "mes_cotizacion", DEMOGRAPHIC_CODES, name="demo"),
         H.AsOf(prods, "mes_data", PRODUCT_BANDS, name="prod", match_col="snap_month"),
-        H.RunningStats(bal, "mes_data", BALANCE_BANDS, name="bal"),
-        H.RunningStats(card, "mes_data", ["rng_importe"], name="card", count_name="n_card_hist"),
-        H.RunningCounts(bal, "mes_data", bal_vocab, name="balcnt"),
-        H.RunningCounts(card, "mes_data", card_vocab, name="cardcnt"),
+        H.RunningStats(bal, "mes_data", BALANCE_BANDS, name="bal", vocabulary=bal_vocab),
+        H.RunningStats(card, "mes_data", ["rng_importe"], name="card", count_name="n_card_hist",
+                       vocabulary=card_vocab),
         H.SameDateRow(series, "mes_cotizacion", [f"m{k:02d}" for k in range(1, 13)], name="series"),
     ]
     out = H.point_in_time(spine, KEY, "mes_cotizacion", features)

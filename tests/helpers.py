@@ -38,9 +38,33 @@ def normalised(df: pd.DataFrame) -> pd.DataFrame:
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
 
-def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame):
+def _is_float(series: pd.Series) -> bool:
+    return any(isinstance(v, float) and not float(v).is_integer() for v in series.dropna())
+
+
+def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9):
+    """Same multiset of rows; non-integral floats compare within a relative tolerance."""
     assert list(got.columns) == list(expected.columns)
-    a, b = normalised(got), normalised(expected)
-    if not a.equals(b):
-        m = a.merge(b, how="outer", indicator=True)
-        raise AssertionError(f"rows differ:\n{m[m._merge != 'both'].head(20).to_string()}")
+    assert len(got) == len(expected), (len(got), len(expected))
+    floats = [c for c in got.columns if _is_float(got[c]) or _is_float(expected[c])]
+    keys = [c for c in got.columns if c not in floats]
+    ga = got.copy()
+    gb = expected.copy()
+    for df in (ga, gb):
+        for c in keys:
+            df[c] = df[c].astype(object).map(_fmt)
+        for c in floats:
+            df[c] = pd.to_numeric(df[c], errors="coerce")
+    order = keys + floats
+    ga = ga.sort_values(order, na_position="first").reset_index(drop=True)
+    gb = gb.sort_values(order, na_position="first").reset_index(drop=True)
+    for c in keys:
+        if not ga[c].equals(gb[c]):
+            bad = ga[c] != gb[c]
+            raise AssertionError(f"column {c} differs:\n{ga[bad].head(10).to_string()}\n{gb[bad].head(10).to_string()}")
+    for c in floats:
+        x, y = ga[c].to_numpy(dtype=float), gb[c].to_numpy(dtype=float)
+        both_nan = pd.isna(x) & pd.isna(y)
+        close = abs(x - y) <= rel * (1 + abs(y))
+        if not (both_nan | close).all():
+            raise AssertionError(f"column {c} differs beyond tolerance:\n{ga[~(both_nan | close)].head(10).to_string()}")

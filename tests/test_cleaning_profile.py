@@ -35,7 +35,7 @@ def test_histogram_constant_column_and_closed_last_bin(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (11.0, 5.0), (None, None)], "x double, c double")
     h = {(r["col_name"], r["bin"]): (r["lo"], r["hi"], r["cnt"]) for r in P.histogram(df, ["x", "c"], 10).collect()}
     assert h[("x", 1)] == (1.0, 2.0, 1) and h[("x", 2)][2] == 1 and h[("x", 10)] == (10.0, 11.0, 1)
-    assert h[("c", 1)] == (5.0, 5.0, 2) and h[("c", 7)] == (5.0, 5.0, 0)
+    assert h[("c", 1)] == (5.0, 5.0, 3) and h[("c", 7)] == (5.0, 5.0, 0)
     assert len(h) == 20
 
 
