@@ -1,0 +1,76 @@
+"""Many L2 logistic regressions at once, one per group, by Newton's method.
+
+Objective per group: ``C * sum(log-loss) + |w|^2 / 2`` with an unpenalised intercept (the
+same convention as ``models.logistic_for_c``). Each Newton iteration is one distributed
+pass: every partition accumulates, per group, the gradient and Hessian of its rows with
+numpy; the partial sums are added by group with a shuffle sized by groups times
+coefficients squared; the driver solves one small linear system per group. Fitting
+dozens of groups costs about ten passes instead of dozens of separate optimiser runs.
+
+Rows carry the design vector as ``array<double>``; columns a group should not use can be
+masked to 0, which the penalty then pins to a zero weight.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PARTS = "g string, k int, v double"
+
+
+def _partials(batches, weights: dict, c: float, dim: int):
+    acc = {}
+    for pdf in batches:
+        for g, part in pdf.groupby("g", sort=False):
+            x = np.vstack(part["x"].to_numpy()).astype(np.float64)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = part["y"].to_numpy(dtype=np.float64)
+            w = weights.get(g, np.zeros(dim + 1))
+            z = np.clip(x @ w, -35, 35)
+            p = 1.0 / (1.0 + np.exp(-z))
+            grad = c * (x.T @ (p - y))
+            hess = c * (x.T * (p * (1 - p))) @ x
+            loss = c * float(np.sum(np.logaddexp(0, z) - y * z))
+            vec = np.concatenate([grad, hess.ravel(), [loss, float(len(y))]])
+            acc[g] = vec if g not in acc else acc[g] + vec
+    for g, vec in acc.items():
+        yield pd.DataFrame({"g": g, "k": np.arange(len(vec), dtype=np.int32), "v": vec})
+
+
+def fit_grouped_logistic(df: DataFrame, group_col: str, x_col: str, y_col: str, dim: int, c: float,
+                         max_iter: int = 25, tol: float = 1e-8) -> dict[str, np.ndarray]:
+    """``{group: weights}`` (last entry the intercept) for every group of ``df``.
+
+    ``x_col`` is an ``array<double>`` of length ``dim``; ``y_col`` is 0/1.
+    """
+    data = df.select(F.col(group_col).cast("string").alias("g"), F.col(x_col).alias("x"),
+                     F.col(y_col).cast("double").alias("y"))
+    weights: dict[str, np.ndarray] = {}
+    reg = np.ones(dim + 1)
+    reg[-1] = 0.0
+    for _ in range(max_iter):
+        current = dict(weights)
+        sums = (data.mapInPandas(lambda it: _partials(it, current, c, dim), _PARTS)
+                .groupBy("g", "k").agg(F.sum("v").alias("v")).collect())
+        by_group: dict[str, np.ndarray] = {}
+        size = (dim + 1) + (dim + 1) ** 2 + 2
+        for r in sums:
+            by_group.setdefault(r["g"], np.zeros(size))[r["k"]] = r["v"]
+        step = 0.0
+        for g, vec in by_group.items():
+            w = weights.get(g, np.zeros(dim + 1))
+            grad = vec[: dim + 1] + reg * w
+            hess = vec[dim + 1: dim + 1 + (dim + 1) ** 2].reshape(dim + 1, dim + 1) + np.diag(reg)
+            delta = np.linalg.solve(hess + 1e-12 * np.eye(dim + 1), grad)
+            weights[g] = w - delta
+            step = max(step, float(np.max(np.abs(delta))))
+        if step < tol:
+            break
+    return weights
