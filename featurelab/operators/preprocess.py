@@ -171,14 +171,15 @@ class DropColumns(Transformer, _ColumnStage, DefaultParamsReadable, DefaultParam
 
 def preprocess_pipeline(numeric: list[str], categorical: list[str], dropped: list[str] | None = None,
                         exact_median: bool = True, features_col: str = "features") -> Pipeline:
-    """Drop selected columns; fill null categories with 'Missing', index by frequency
+    """Leave deselected columns out; fill null categories with 'Missing', index by frequency
     (unseen values take the last index, whose one-hot slot is the dropped one, so they
     encode as all zeros); median-impute and
     standardise numerics; assemble one vector, categoricals first."""
     dropped = list(dropped or [])
     cats = [c for c in categorical if c not in dropped]
     nums = [c for c in numeric if c not in dropped]
-    stages = [DropColumns(dropped)]
+    # deselected columns are left out of the vector but kept on the rows for reporting
+    stages = []
     if cats:
         stages += [FillText(cats, "Missing"),
                    StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],

@@ -238,8 +238,7 @@ def aml_risk_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         dropped = []
     pipe = prep(dropped)
     folds = _with_folds(train)
-    settings = [M.Setting("logistic", 0.001), M.Setting("logistic", 0.01), M.Setting("forest", 30.0),
-                M.Setting("network", 8.0)]
+    settings = [M.Setting("logistic", CHOSEN_C), M.Setting("forest", 30.0), M.Setting("network", 8.0)]
     res = M.cross_validated_auc(folds, pipe, settings, label=LABEL).collect()
     top = max(res, key=lambda r: (r["mean_auc"] if r["mean_auc"] is not None else -1.0, -r["param"]))
     setting = M.Setting(top["family"], top["param"])
