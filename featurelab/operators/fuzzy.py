@@ -152,7 +152,7 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def minhash_join(left: DataFrame, left_id: str, left_text: str, right: DataFrame, right_id: str, right_text: str,
-                 min_jaccard: float = 0.6, tables: int = 12, seed: int = 42, features: int = 1 << 22) -> DataFrame:
+                 min_jaccard: float = 0.6, tables: int = 8, seed: int = 42, features: int = 1 << 22) -> DataFrame:
     """Approximate Jaccard similarity join on character-trigram sets with MinHash LSH.
 
     LSH proposes candidate pairs (each table one hash; a pair with similarity J is proposed
