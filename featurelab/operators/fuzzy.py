@@ -1,4 +1,4 @@
-"""Fuzzy top-k matching of free text against a reference list, exact at a score threshold.
+"""Fuzzy top-k matching of free text against a catalog of texts, exact at a score threshold.
 
 Score of two normalised texts a, b (0..100):
 

@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from featurelab.functions.stats import chi2_sf, normal_cdf, normal_ppf, student_t_two_sided
-from featurelab.operators.profile import long_values
 
 
 def _explode_rows(row_df: DataFrame, structs: list) -> DataFrame:
