@@ -133,6 +133,24 @@ def quote_snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("has_none", ~(F.col("has_demo") | F.col("has_prod") | F.col("has_bal") | F.col("has_card")))
 
 
+def quote_twin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that appear under more than one request code with identical client, month and
+    request values (nulls equal), and whether their acceptance labels disagree.
+
+    One row per such request: ``(cod_cliente, mes_cotizacion, garantia, importe, plazo,
+    tea_minima, n_codes, n_rows, labels_disagree)``. Exact repeats of a row share a code and do
+    not make a twin. A single grouped aggregation; codes are counted, never paired.
+    """
+    q = typed_quotes(spark, data_dir)
+    g = q.groupBy(*Q.QUOTE_KEY, *Q.REQUEST_VALUES).agg(
+        F.count_distinct("cod_solicitud").alias("n_codes"), F.count(F.lit(1)).alias("n_rows"),
+        (F.min("flg_desembolso") != F.max("flg_desembolso")).alias("labels_disagree"))
+    return g.where(F.col("n_codes") > 1).select(
+        *Q.QUOTE_KEY, *Q.REQUEST_VALUES[:2], F.col("plazo").cast("bigint"), "tea_minima",
+        F.col("n_codes").cast("bigint"), F.col("n_rows").cast("bigint"),
+        F.coalesce(F.col("labels_disagree"), F.lit(False)).alias("labels_disagree"))
+
+
 # ---------------------------------------------------------------- point-in-time features
 
 def demographics_asof_drop_future(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +269,15 @@ SELECT cod_cliente, mes_cotizacion, garantia, importe, CAST(plazo AS BIGINT) AS
 FROM r WHERE rn = 1
 """
 
+QUOTE_TWIN_REQUESTS_SQL = f"""
+WITH q AS (SELECT *, {_PARSE.format(c='mes_cotizacion')} AS m FROM quotes)
+SELECT cod_cliente, m AS mes_cotizacion, garantia, importe, CAST(plazo AS BIGINT) AS plazo, tea_minima,
+       count(DISTINCT cod_solicitud) AS n_codes, count(*) AS n_rows,
+       coalesce(min(flg_desembolso) <> max(flg_desembolso), false) AS labels_disagree
+FROM q GROUP BY cod_cliente, m, garantia, importe, plazo, tea_minima
+HAVING count(DISTINCT cod_solicitud) > 1
+"""
+
 REQUEST_COUNT_MONTH_SQL = f"""
 SELECT cod_cliente, {_PARSE.format(c='mes_cotizacion')} AS mes_cotizacion, count(*) AS n_requests
 FROM quotes GROUP BY 1, 2

@@ -8,6 +8,7 @@ from helpers import assert_same_rows
 PAIRS = [
     (loan.quote_spine, loan.QUOTE_SPINE_SQL),
     (loan.request_count_month, loan.REQUEST_COUNT_MONTH_SQL),
+    (loan.quote_twin_requests, loan.QUOTE_TWIN_REQUESTS_SQL),
     (loan.cumulative_quote_months, loan.CUMULATIVE_QUOTE_MONTHS_SQL),
     (loan.latest_quote_per_client, loan.LATEST_QUOTE_PER_CLIENT_SQL),
     (loan.quote_month_roll, loan.QUOTE_MONTH_ROLL_SQL),
