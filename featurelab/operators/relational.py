@@ -1,0 +1,88 @@
+"""Relational building blocks used across the jobs, written as plain DataFrame operations."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from featurelab.functions.dates import month_index
+
+
+def project_rename(df: DataFrame, cols: list[str], names: dict[str, str] | None = None, suffix: str = "") -> DataFrame:
+    """Select ``cols``, renaming by ``names`` and appending ``suffix`` to the rest."""
+    names = names or {}
+    return df.select(*[F.col(c).alias(names.get(c, c + suffix)) for c in cols])
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep rows where the predicate is true (a null comparison rejects the row)."""
+    return df.where(predicate)
+
+
+def cast_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Numeric codes become category text; null stays null."""
+    return df.withColumns({c: F.col(c).cast("string") for c in cols})
+
+
+def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.fillna(0, subset=cols)
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: list[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Left equi-join; non-key columns present on both sides get the suffixes."""
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    lsel = [F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns]
+    rsel = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns]
+    return left.select(*lsel).join(right.select(*rsel), keys, "left")
+
+
+def join_indicator(left: DataFrame, right: DataFrame, keys: list[str], out: str = "_merge") -> DataFrame:
+    """Left join tagging each row 'both' or 'left_only'."""
+    marked = right.withColumn("_hit", F.lit(True))
+    j = left.join(marked, keys, "left")
+    return j.withColumn(out, F.when(F.col("_hit"), F.lit("both")).otherwise(F.lit("left_only"))).drop("_hit")
+
+
+def anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left rows without a partner."""
+    return left.join(right.select(*keys).distinct(), keys, "left_anti")
+
+
+def join_fill_zero(spine: DataFrame, features: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join, then zero-fill only the right side's columns."""
+    added = [c for c in features.columns if c not in keys]
+    return spine.join(features, keys, "left").fillna(0, subset=added)
+
+
+def dedup_keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One whole row per key: the first under ``order`` (give a total order for repeatable results).
+
+    Written as a grouped minimum of a struct whose leading fields are the ordering values, so
+    the choice is combined map-side rather than by a window over possibly hot keys. ``order``
+    entries must be ascending columns; negate numbers for descending order.
+    """
+    key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in df.columns])
+    return df.groupBy(*keys).agg(F.min(key).alias("_b")).select(*[F.col(f"_b.{c}").alias(c) for c in df.columns])
+
+
+def sort_limit(df: DataFrame, order: list[Column], n: int | None = None) -> DataFrame:
+    """Sort (nulls last unless the columns say otherwise) and keep the first ``n``: a top-n report."""
+    out = df.orderBy(*order)
+    return out.limit(n) if n is not None else out
+
+
+def union_by_name(*dfs: DataFrame) -> DataFrame:
+    """Append tables by column name, keeping duplicates and padding absent columns with null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def month_offset(t: Column, ht: Column) -> Column:
+    """Relative month slot of ``ht`` before ``t``: 12 for the same month, 1 for eleven months earlier."""
+    return month_index(ht) - month_index(t) + 12
+
+
+def latest_per_entity(df: DataFrame, key: str, t: str) -> DataFrame:
+    """Each entity's most recent row (null times last), ties broken by the remaining columns."""
+    w = Window.partitionBy(key).orderBy(F.col(t).desc_nulls_last(), *[F.col(c) for c in df.columns if c not in (key, t)])
+    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from featurelab.functions.dates import month_number_es, month_slug
 from featurelab.session import output_dir
+from featurelab.sources.files import csv_scan, csv_sink
 from featurelab.sources.html import td_cells
 from featurelab.sources.tables import read_table
 
@@ -65,12 +66,10 @@ def exchange_rate_extraction(spark: SparkSession, data_dir: str, out_dir: str |
     The output folder is ``exchange_rates_<yyyymmdd>``; a second run on the same day
     overwrites it. Returns the table read back from the CSV.
     """
-    run_date = run_date or _dt.datetime.now(_dt.timezone.utc).date()
     out_dir = out_dir or output_dir(spark, "exchange_rate_extraction")
-    path = f"{out_dir.rstrip('/')}/exchange_rates_{run_date:%Y%m%d}"
     rates = daily_rates(read_table(spark, data_dir, "rate_pages"))
-    rates.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.option("header", True).schema("par string, date date, rate double, month string").csv(path)
+    path = csv_sink(rates, out_dir, "exchange_rates", run_date)
+    return csv_scan(spark, path, schema="par string, date date, rate double, month string")
 
 
 def fetch_manifest(pages: DataFrame, start: str, end: str, base: str) -> DataFrame:
