@@ -58,3 +58,25 @@ def test_chi2_statistics(spark, small_dir, duck):
 def test_welch_statistics(spark, small_dir, duck):
     got = cases.welch_ttest(spark, small_dir).drop("p").toPandas()
     assert_same_rows(got, duck.sql(cases.WELCH_TTEST_SQL).df())
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    import glob
+    import os
+
+    import duckdb
+
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for f in glob.glob(os.path.join(data_root, "odd", "*.parquet")):
+        con.sql(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_job_matches_sql_on_dirty_tables(spark, data_root, odd_duck, job, sql):
+    """The same statements on the small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    assert_same_rows(job(spark, os.path.join(data_root, "odd")).toPandas(), odd_duck.sql(sql).df())
