@@ -196,16 +196,24 @@ def category_vocabulary(spark: SparkSession, data_dir: str, max_values: int = 20
     """
     import re
 
-    vocab = []
+    parts = None
     for table, cols in HISTORY_CATEGORIES:
         df = read_table(spark, data_dir, table)
         for c in cols:
-            vals = [r[0] for r in df.where(F.col(c).isNotNull()).select(F.col(c).cast("string"))
-                    .distinct().limit(max_values + 1).collect()]
-            if len(vals) > max_values:
-                raise ValueError(f"{table}.{c} has more than {max_values} distinct values")
-            for v in sorted(vals):
-                vocab.append((c, v, f"{c}_{re.sub(r'[^0-9a-zA-Z]+', '_', v).strip('_') or 'blank'}_cnt"))
+            part = df.where(F.col(c).isNotNull()).select(F.lit(c).alias("col_name"), F.col(c).cast("string").alias("value"))
+            parts = part if parts is None else parts.unionByName(part)
+    distinct = parts.distinct()
+    # sizes first, so values are only brought back once every column is known to be small
+    for r in distinct.groupBy("col_name").count().collect():
+        if r["count"] > max_values:
+            raise ValueError(f"{r['col_name']} has more than {max_values} distinct values")
+    values = {}
+    for r in distinct.collect():
+        values.setdefault(r["col_name"], []).append(r["value"])
+    vocab = []
+    for c in [c for _, cols in HISTORY_CATEGORIES for c in cols]:
+        for v in sorted(values.get(c, [])):
+            vocab.append((c, v, f"{c}_{re.sub(r'[^0-9a-zA-Z]+', '_', v).strip('_') or 'blank'}_cnt"))
     # Spark resolves column names case-insensitively, so 'PEN' and 'pen' must not share a name.
     fixed, taken = [], set()
     for c, v, n in vocab:
