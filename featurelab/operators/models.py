@@ -33,7 +33,7 @@ def forest(trees: int, seed: int = 42, max_depth: int = 10, label: str = "label"
                                   featuresCol=features, subsamplingRate=1.0, featureSubsetStrategy="sqrt")
 
 
-def network(n_inputs: int, hidden: int, seed: int = 42, max_iter: int = 100, label: str = "label",
+def network(n_inputs: int, hidden: int, seed: int = 42, max_iter: int = 60, label: str = "label",
             features: str = "features") -> MultilayerPerceptronClassifier:
     """Fully connected network with one hidden layer; no dropout and no weight penalty."""
     return MultilayerPerceptronClassifier(layers=[n_inputs, hidden, 2], seed=seed, maxIter=max_iter,
