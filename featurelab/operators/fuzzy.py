@@ -172,3 +172,37 @@ def minhash_join(left: DataFrame, left_id: str, left_text: str, right: DataFrame
     out = j.select(F.col("datasetA.id").alias(left_id), F.col("datasetB.id").alias(right_id),
                    jaccard(F.col("datasetA.grams"), F.col("datasetB.grams")).alias("jaccard"))
     return out.where(F.col("jaccard") >= min_jaccard).dropDuplicates([left_id, right_id])
+
+
+def banded_minhash_join(left: DataFrame, left_id: str, left_text: str, right: DataFrame, right_id: str,
+                        right_text: str, min_jaccard: float = 0.6, bands: int = 20, rows: int = 3,
+                        seed: int = 42) -> DataFrame:
+    """Approximate Jaccard similarity join on character-trigram sets by banded MinHash.
+
+    Each text gets ``bands * rows`` min-hashes (the minimum over its trigrams of a seeded
+    64-bit hash); a band is the hash of ``rows`` consecutive min-hashes, and two texts become
+    candidates when any band matches (an equi-join on (band, value)). A pair with similarity
+    J is proposed with probability ``1 - (1 - J**rows)**bands`` (0.99 at J = 0.6 for 20 x 3),
+    while unrelated texts sharing one common trigram rarely collide on a whole band. Every
+    candidate is checked with the exact set Jaccard, so all output pairs are true pairs.
+    ``(left_id, right_id, jaccard)``.
+    """
+    def signatures(df, id_col, text_col):
+        sets = trigram_sets(df, id_col, text_col)
+        def seeded(k):
+            return lambda g: F.xxhash64(F.lit(seed + k), g)
+
+        mins = [F.array_min(F.transform("grams", seeded(k))) for k in range(bands * rows)]
+        keys = [F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)]
+        return sets.select("id", "grams", F.posexplode(F.array(*keys)).alias("band", "key"))
+
+    ls = signatures(left, left_id, left_text)
+    rs = signatures(right, right_id, right_text)
+    cands = (ls.select(F.col("id").alias("lid"), "band", "key")
+             .join(rs.select(F.col("id").alias("rid"), "band", "key"), ["band", "key"])
+             .select("lid", "rid").distinct())
+    lg = trigram_sets(left, left_id, left_text).select(F.col("id").alias("lid"), F.col("grams").alias("lg"))
+    rg = trigram_sets(right, right_id, right_text).select(F.col("id").alias("rid"), F.col("grams").alias("rg"))
+    out = cands.join(lg, "lid").join(rg, "rid").select(
+        F.col("lid").alias(left_id), F.col("rid").alias(right_id), jaccard(F.col("lg"), F.col("rg")).alias("jaccard"))
+    return out.where(F.col("jaccard") >= min_jaccard)

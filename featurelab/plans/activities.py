@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from featurelab.operators.fuzzy import fuzzy_top_k, minhash_join
+from featurelab.operators.fuzzy import banded_minhash_join, fuzzy_top_k
 from featurelab.sources.tables import read_table
 
 
@@ -32,4 +32,4 @@ def activity_match_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_minhash_match(spark: SparkSession, data_dir: str, min_jaccard: float = 0.6) -> DataFrame:
     mentions, catalog = _inputs(spark, data_dir)
-    return minhash_join(mentions, "mention_id", "texto", catalog, "cd_act_giro", "des_giro", min_jaccard)
+    return banded_minhash_join(mentions, "mention_id", "texto", catalog, "cd_act_giro", "des_giro", min_jaccard)

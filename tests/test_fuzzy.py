@@ -1,6 +1,7 @@
 from pyspark.sql import Window, functions as F
 
-from featurelab.operators.fuzzy import fuzzy_top_k, match_score, minhash_join, normalized, trigram_sets, jaccard
+from featurelab.operators.fuzzy import (banded_minhash_join, fuzzy_top_k, jaccard, match_score, minhash_join,
+                                       normalized, trigram_sets)
 
 LEFT = ["Apple", "Banana", "Orange", "Strawberry"]
 RIGHT = ["Aple", "Mango", "Orag", "Straw", "Bannanna", "Tangananica", "Im a Banana", "Berry"]
@@ -50,9 +51,11 @@ def test_minhash_outputs_only_true_pairs_and_most_of_them(spark):
     left = ["venta de autos usados", "venta de autos", "cultivo de arroz", "ab", "importacion de cafe"]
     right = ["venta de autos usado", "venta autos", "cultivo de arroz", "importacion de cafe tostado"]
     l, r = _frames(spark, left, right)
-    got = {(x["lid"], x["rid"]): x["jaccard"] for x in minhash_join(l, "lid", "t", r, "rid", "t", 0.6).collect()}
     a, b = trigram_sets(l, "lid", "t").alias("a"), trigram_sets(r, "rid", "t").alias("b")
     true = {(x["i"], x["j"]) for x in a.crossJoin(b).select(F.col("a.id").alias("i"), F.col("b.id").alias("j"),
             jaccard(F.col("a.grams"), F.col("b.grams")).alias("s")).where("s >= 0.6").collect()}
-    assert set(got) <= true and len(set(got)) >= 0.9 * len(true)
-    assert all(v >= 0.6 for v in got.values())
+    for join in (minhash_join, banded_minhash_join):
+        got = {(x["lid"], x["rid"]): x["jaccard"] for x in join(l, "lid", "t", r, "rid", "t", 0.6).collect()}
+        assert set(got) <= true and len(set(got)) >= 0.9 * len(true)
+        assert all(v >= 0.6 for v in got.values())
+        assert len(got) == len(set(got))
