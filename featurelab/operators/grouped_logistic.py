@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PARTS = "g string, k int, v double"
 
 
-def _partials(batches, weights: dict, c: float, dim: int):
+def _partials(batches, weights: dict, c, dim: int):
     acc = {}
     for pdf in batches:
         for g, part in pdf.groupby("g", sort=False):
@@ -33,22 +33,24 @@ def _partials(batches, weights: dict, c: float, dim: int):
             x = np.hstack([x, np.ones((len(x), 1))])
             y = part["y"].to_numpy(dtype=np.float64)
             w = weights.get(g, np.zeros(dim + 1))
+            cg = c[g] if isinstance(c, dict) else c
             z = np.clip(x @ w, -35, 35)
             p = 1.0 / (1.0 + np.exp(-z))
-            grad = c * (x.T @ (p - y))
-            hess = c * (x.T * (p * (1 - p))) @ x
-            loss = c * float(np.sum(np.logaddexp(0, z) - y * z))
+            grad = cg * (x.T @ (p - y))
+            hess = cg * (x.T * (p * (1 - p))) @ x
+            loss = cg * float(np.sum(np.logaddexp(0, z) - y * z))
             vec = np.concatenate([grad, hess.ravel(), [loss, float(len(y))]])
             acc[g] = vec if g not in acc else acc[g] + vec
     for g, vec in acc.items():
         yield pd.DataFrame({"g": g, "k": np.arange(len(vec), dtype=np.int32), "v": vec})
 
 
-def fit_grouped_logistic(df: DataFrame, group_col: str, x_col: str, y_col: str, dim: int, c: float,
+def fit_grouped_logistic(df: DataFrame, group_col: str, x_col: str, y_col: str, dim: int, c,
                          max_iter: int = 25, tol: float = 1e-8) -> dict[str, np.ndarray]:
     """``{group: weights}`` (last entry the intercept) for every group of ``df``.
 
-    ``x_col`` is an ``array<double>`` of length ``dim``; ``y_col`` is 0/1.
+    ``x_col`` is an ``array<double>`` of length ``dim``; ``y_col`` is 0/1; ``c`` is one
+    inverse strength for all groups or a ``{group: C}`` mapping.
     """
     data = df.select(F.col(group_col).cast("string").alias("g"), F.col(x_col).alias("x"),
                      F.col(y_col).cast("double").alias("y"))

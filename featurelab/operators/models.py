@@ -65,7 +65,7 @@ def positive_probability(pred: DataFrame, col: str = "probability", out: str = "
     return pred.withColumn(out, vector_to_array(F.col(col))[1])
 
 
-@dataclass
+@dataclass(frozen=True)
 class Setting:
     family: str
     param: float
@@ -102,6 +102,7 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
     fitted on the same training rows. ``(family, param, mean_auc, std_auc)``.
     """
     results = {(s.family, s.param): [] for s in settings}
+    logistic = [s for s in settings if s.family == "logistic"]
     for f in range(k):
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
@@ -110,7 +111,12 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
         va = pm.transform(valid).select(label, "features").persist()
         n = tr.count()
         n_in = vector_size(tr)
+        if len(logistic) > 1:
+            for s, auc in _joint_logistic_aucs(tr, va, logistic, n_in, label).items():
+                results[(s.family, s.param)].append(auc)
         for s in settings:
+            if len(logistic) > 1 and s.family == "logistic":
+                continue
             model = make_estimator(s, n, n_in, label).fit(tr)
             scored = positive_probability(model.transform(va))
             auc = auc_gini(scored, label, "score").first()["auc"]
@@ -126,6 +132,26 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
     return df.sparkSession.createDataFrame(rows, "family string, param double, mean_auc double, std_auc double")
 
 
+def _joint_logistic_aucs(tr: DataFrame, va: DataFrame, settings: list[Setting], dim: int, label: str) -> dict:
+    """Fit every logistic setting of a fold together (one Newton pass per step for all C)
+    and return the validation AUC of each."""
+    from featurelab.operators.grouped_logistic import fit_grouped_logistic
+
+    cs = {str(i): s.param for i, s in enumerate(settings)}
+    reps = F.explode(F.array(*[F.lit(g) for g in cs])).alias("g")
+    data = tr.select(reps, vector_to_array("features").alias("x"), F.col(label).alias("y"))
+    weights = fit_grouped_logistic(data, "g", "x", "y", dim, cs)
+    x = vector_to_array("features")
+    out = {}
+    for g, s in zip(cs, settings):
+        w = [float(v) for v in weights[g]]
+        dot = F.aggregate(F.zip_with(x, F.array(*[F.lit(v) for v in w[:-1]]), lambda a, b: a * b), F.lit(0.0),
+                          lambda acc, v: acc + v) + F.lit(w[-1])
+        scored = va.select(F.col(label), (1.0 / (1.0 + F.exp(-dot))).alias("score"))
+        out[s] = auc_gini(scored, label, "score").first()["auc"]
+    return out
+
+
 def mark_best(results: DataFrame) -> DataFrame:
     """``best`` is true for the highest mean AUC of each family, ties to the smaller parameter."""
     from pyspark.sql import Window
