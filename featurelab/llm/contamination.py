@@ -15,7 +15,9 @@ from featurelab.sources.tables import read_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BROADCAST_SHINGLES = 1_000_000
+BROADCAST_SHINGLES = 500_000
+#: Documents are first sifted by a bitmap of the wanted shingles of 2**MARK_BITS bits.
+MARK_BITS = 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -47,26 +49,45 @@ def item_windows(items: DataFrame, key: str, text: str) -> DataFrame:
     return windows.select("window", "items", F.size("words").alias("length"), F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width"), narrow.alias("shingles"))
 
 
+def _marks(codes: list[int]) -> Column:
+    """A bitmap of 2**MARK_BITS bits with one set for each code, as an array of longs."""
+    words = [0] * (1 << (MARK_BITS - 6))
+    for code in codes:
+        words[(code >> 6) % len(words)] |= 1 << (code & 63)
+    return F.split(F.lit(" ".join(str(w - (1 << 64) if w >> 63 else w) for w in words)), " ").cast("array<bigint>")
+
+
+def _marked_shingles(words: Column, width: int, marks: Column) -> Column:
+    """Position and code of the shingles of `width` words whose bit is marked."""
+    word = lambda c: F.shiftright(c, 6).bitwiseAND((1 << (MARK_BITS - 6)) - 1).cast("int")
+    marked = lambda c: F.getbit(F.get(marks, word(c)), c.bitwiseAND(63).cast("int")) == 1
+    sifted = lambda codes: F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(codes) - 1), lambda i: marked(F.get(codes, i))),
+        lambda i: F.struct(i.alias("at"), F.lit(width).alias("width"), F.get(codes, i).alias("code")))
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
+    some = _bound(codes, sifted)
+    return F.when(F.size(words) >= width, some).otherwise(F.array().cast("array<struct<at:int,width:int,code:bigint>>"))
+
+
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Per row of docs its words, those inside any item window, and the items found.
+    """For each row of docs its words and the item windows found in it.
 
-    Returns row (key and text hash), n_words, spans (found windows as start and end word, from
-    0), n_hit and items. Texts without words, nulls among them, hold nothing and are found
-    nowhere. Equal rows of docs share one result row; items with a null key are left out.
+    Returns row (key and hash of the text), n_words, spans (windows found, as start and end
+    word from 0) and items (keys as text, sorted); the last two are null where nothing is
+    found. Texts without words, nulls among them, hold nothing. Items with a null key or no
+    word are left out. Repeated rows of docs each get a row.
     """
     windows = materialize(item_windows(items, item_key, item_text))
-    wanted = windows.select("width", F.explode("shingles").alias("code")).distinct()
-    if wanted.count() <= BROADCAST_SHINGLES:  # else Spark decides how to join
-        wanted = F.broadcast(wanted)
-    row = document_row(key, text)
-    found = None
-    for width in sorted(r["width"] for r in windows.select("width").distinct().collect()):
-        words = docs.select(row, F.posexplode(_shingles(plain_words(F.col(text)), width)).alias("at", "code"))
-        part = words.join(wanted.where(F.col("width") == width), "code").select("row", "at", "code", "width")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = docs.select(row, F.lit(0).alias("at"), F.lit(0).cast("long").alias("code"), F.lit(0).alias("width")).limit(0)
-    found = materialize(found.distinct())
+    wanted = windows.select("width", F.explode("shingles").alias("code")).distinct().persist()
+    if wanted.count() <= BROADCAST_SHINGLES:  # else all shingles go on, and Spark decides how to join
+        marks, wanted = _marks([r["code"] for r in wanted.select("code").collect()]), F.broadcast(wanted)
+    else:
+        marks = F.array_repeat(F.lit(-1).cast("bigint"), 1 << (MARK_BITS - 6))
+    widths = sorted(r["width"] for r in windows.select("width").distinct().collect()) or [SHINGLE_WORDS]
+    scan = lambda w: F.struct(F.size(w).alias("n_words"), F.concat(*[_marked_shingles(w, n, marks) for n in widths]).alias("marked"))
+    read = materialize(docs.select(document_row(key, text), _bound(plain_words(F.col(text)), scan).alias("scan"))).select("row", "scan.*")
+    met = read.select("row", F.inline("marked"))
+    found = materialize(met.join(wanted, ["width", "code"]).select("row", "at", "width", "code").distinct())
 
     rarity = found.groupBy("width", "code").agg(F.count("*").alias("n"))
     offered = windows.select("window", "length", "width", F.posexplode("shingles").alias("offset", "code")).join(rarity, ["width", "code"])
@@ -77,9 +98,10 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     parts = candidates.join(windows.select("window", "width", F.posexplode("shingles").alias("offset", "code")), "window")
     checked = parts.withColumn("at", F.col("start") + F.col("offset")).join(found, ["row", "width", "at", "code"])
     whole = checked.groupBy("row", "window", "start", "length", "width").count().where(F.col("count") == F.col("length") - F.col("width") + 1)
-    return whole.join(windows.select("window", "items"), "window").groupBy("row").agg(
+    hits = whole.join(windows.select("window", "items"), "window").groupBy("row").agg(
         F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    return read.select("row", "n_words").join(hits, "row", "left")
 
 
 def document_row(key: str = "doc_id", text: str = "text") -> Column:
@@ -96,11 +118,9 @@ def covered_words(spans: Column) -> Column:
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in each document, and the words they cover."""
-    docs = read_table(spark, data_dir, "documents")
-    found = contamination(docs, read_table(spark, data_dir, "benchmark"))
-    found = found.select("row", covered_words(F.col("spans")).alias("n_hit"), F.size("items").alias("n_items"), F.concat_ws(",", "items").alias("items"))
-    all_docs = docs.select("doc_id", document_row(), F.size(plain_words(F.col("text"))).alias("n_words"))
-    n = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
-    return all_docs.join(found, "row", "left").select(
-        "doc_id", n("n_words").alias("n_words"), n("n_hit").alias("n_hit"), n("n_items").alias("n_items"),
-        F.sha2(F.coalesce("items", F.lit("")), 256).alias("items_sha256"), (n("n_hit") > 0).alias("contaminated"))
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.coalesce(covered_words(F.col("spans")), F.lit(0)).cast("long")
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return found.select(
+        F.col("row.key").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
