@@ -91,12 +91,15 @@ def word_codes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     return mix((sums[ends] - sums[starts]) * down[starts]), firsts
 
 
-def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
-    """Code of each run of `length` consecutive words; element i is the run that starts at word i."""
-    n = len(codes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def span_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Code of the words from starts up to ends, one for each pair."""
     up, down = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[: len(codes)], out=sums[1:])
-    return mix((sums[length:] - sums[:n]) * down[:n])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
+    """Code of each run of `length` consecutive words; element i is the run that starts at word i."""
+    starts = np.arange(max(len(codes) - length + 1, 0))
+    return span_codes(codes, starts, starts + length)
