@@ -12,6 +12,7 @@ fixed, pass through the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,9 @@ SHARD_BYTES = 16 << 20
 #: Tables of a word with more customers are drawn for so many and then grow as expected.
 SEATED = 64
 _TEXT_END = np.uint64(0x7E57E4D)
+#: What a shard adds to a text's sums.
+_PARTIAL = np.dtype([("text", "u2"), ("tokens", "u4"), ("known", "u4"), ("base", "f8"), ("score", "f4")])
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
 def _log_partitions(discount: float) -> np.ndarray:
@@ -78,7 +82,7 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, uniform: np.ndarray) ->
 
 
 def _pack(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spread the tokens of each batch over shards by word."""
+    """Spread the tokens of each batch over shards by word; one of its packs also names its rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,13 +106,15 @@ def _pack(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
             token_cuts = np.r_[new, len(codes)][cuts]
             rows = batch.column("row").to_numpy().tobytes()
-            learnt = batch.column("learn").to_numpy(zero_copy_only=False).tobytes()
+            name = int.from_bytes(hashlib.sha256(rows).digest()[:8], "little", signed=True)
+            learnt = np.packbits(batch.column("learn").to_numpy(zero_copy_only=False)).tobytes()
             some = [s for s in range(shards) if cuts[s] < cuts[s + 1]]
             cut = lambda values, at: pa.array([values[at[s] : at[s + 1]].tobytes() for s in some], pa.binary())
             yield pa.RecordBatch.from_arrays([
-                pa.array(some, pa.int32()), pa.array([rows] * len(some), pa.binary()), pa.array([learnt] * len(some), pa.binary()),
+                pa.array(some, pa.int32()), pa.array([name] * len(some)), pa.array([batch.num_rows] * len(some), pa.int32()),
+                pa.array([rows if i == name % len(some) else None for i in range(len(some))], pa.binary()), pa.array([learnt] * len(some), pa.binary()),
                 cut(distinct, cuts), cut(counts, cuts), cut(contexts, token_cuts), cut(texts, token_cuts)],
-                ["shard", "rows", "learnt", "words", "counts", "contexts", "texts"])
+                ["shard", "batch", "size", "rows", "learnt", "words", "counts", "contexts", "texts"])
 
     return pack
 
@@ -117,7 +123,8 @@ def _pack(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 class _Shard:
     """All occurrences of a shard's words. Pairs are distinct (word, context) with a training count."""
 
-    rows: np.ndarray
+    packs: list[dict]
+    starts: np.ndarray
     row: np.ndarray
     word: np.ndarray
     pair: np.ndarray
@@ -130,16 +137,16 @@ class _Shard:
     @classmethod
     def read(cls, packs: list[dict]) -> _Shard:
         part = lambda name, kind: [np.frombuffer(p[name], kind) for p in packs]
-        rows, texts = part("rows", np.int64), part("texts", np.uint16)
-        starts = np.cumsum([0] + [len(r) for r in rows])
-        row = np.concatenate([t + s for t, s in zip(texts, starts, strict=False)])
+        starts = np.cumsum([0] + [p["size"] for p in packs])
+        row = np.concatenate([t + s for t, s in zip(part("texts", np.uint16), starts[:-1], strict=True)])
         words, number = np.unique(np.concatenate(part("words", np.uint64)), return_inverse=True)
         word = np.repeat(number, np.concatenate(part("counts", np.int32)))
-        learn = np.concatenate(part("learnt", np.bool_))[row]
+        learnt = [np.unpackbits(bits, count=p["size"]) for bits, p in zip(part("learnt", np.uint8), packs, strict=True)]
+        learn = np.concatenate(learnt)[row] == 1
         pairs, pair = np.unique(word * CONTEXTS + np.concatenate(part("contexts", np.uint16)), return_inverse=True)
         pair_word = pairs // CONTEXTS
         pair_count = np.bincount(pair[learn], minlength=len(pairs))
-        return cls(np.concatenate(rows), row, word, pair, pair_word, pairs % CONTEXTS, mix(words[pair_word] + (pairs % CONTEXTS).astype(np.uint64)),
+        return cls(packs, starts, row, word, pair, pair_word, pairs % CONTEXTS, mix(words[pair_word] + (pairs % CONTEXTS).astype(np.uint64)),
                    pair_count, np.bincount(pair_word, pair_count, len(words)).astype(np.int64))
 
 
@@ -206,6 +213,14 @@ def _uniform(codes: np.ndarray, sweep: int) -> np.ndarray:
     return (mix(codes + np.uint64(sweep * 0x1000193)) >> np.uint64(11)) / float(1 << 53)
 
 
+def _add_up(batch: pa.Table) -> pa.Table:
+    """Sums of a batch's texts over all shards. Their number is bounded by the batch's tokens."""
+    rows = [np.frombuffer(r, np.int64) for r in batch["rows"].to_pylist() if r is not None]
+    parts = np.frombuffer(b"".join(batch["sums"].to_pylist()), _PARTIAL)
+    sums = [np.bincount(parts["text"], parts[name], len(rows[0])) / len(rows) for name in ("tokens", "known", "base", "score")]
+    return pa.table({"row": np.concatenate(rows)} | {name: np.tile(s, len(rows)) for name, s in zip(_SUMS, sums, strict=True)})
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's key with n_tokens, n_known, train_tokens, base_score and score.
 
@@ -218,7 +233,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     shards = size // SHARD_BYTES + 1
     numbered = docs.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).cast("binary").alias("text"))
     rows = numbered.select(F.xxhash64("key", "text").alias("row"), "learn", "text")
-    schema = "shard int, rows binary, learnt binary, words binary, counts binary, contexts binary, texts binary"
+    schema = "shard int, batch long, size int, rows binary, learnt binary, words binary, counts binary, contexts binary, texts binary"
     packs = materialize(rows.mapInArrow(_pack(shards), schema).repartition(shards, "shard").sortWithinPartitions("shard"))
 
     def count(shard: _Shard) -> pa.RecordBatch:
@@ -245,14 +260,19 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def score(shard: _Shard) -> pa.RecordBatch:
         base = np.log10((shard.word_count + 1) / (totals.tokens + totals.words + 1))
-        n = len(shard.rows)
-        sums = [np.bincount(shard.row, minlength=n), np.bincount(shard.row, shard.word_count[shard.word] > 0, n),
-                np.bincount(shard.row, base[shard.word], n), np.bincount(shard.row, np.log10(totals.chances(shard, drawn))[shard.pair], n)]
-        some = sums[0] > 0
-        return pa.RecordBatch.from_arrays([pa.array(shard.rows[some]), *(pa.array(s[some].astype(float)) for s in sums)], ["row", *parts])
-
-    parts = ["n_tokens", "n_known", "base_score", "score"]
-    scored = packs.mapInArrow(_by_shard(score), ", ".join(["row long", *(f"{p} double" for p in parts)])).groupBy("row").agg(*[F.sum(p).alias(p) for p in parts])
+        n = int(shard.starts[-1])
+        sums = np.zeros(n, _PARTIAL)
+        sums["tokens"] = np.bincount(shard.row, minlength=n)
+        sums["known"] = np.bincount(shard.row, shard.word_count[shard.word] > 0, n)
+        sums["base"] = np.bincount(shard.row, base[shard.word], n)
+        sums["score"] = np.bincount(shard.row, np.log10(totals.chances(shard, drawn))[shard.pair], n)
+        sums["text"] = np.arange(n) - np.repeat(shard.starts[:-1], np.diff(shard.starts))
+        packed = [part[part["tokens"] > 0].tobytes() for part in np.split(sums, shard.starts[1:-1])]
+        column = lambda name, kind: pa.array([p[name] for p in shard.packs], kind)
+        return pa.RecordBatch.from_arrays([column("batch", pa.int64()), column("rows", pa.binary()), pa.array(packed, pa.binary())], ["batch", "rows", "sums"])
+
+    scored = packs.mapInArrow(_by_shard(score), "batch long, rows binary, sums binary").groupBy("batch").applyInArrow(_add_up, ", ".join(["row long", *(f"{p} double" for p in _SUMS)]))
+    scored = scored.groupBy("row").agg(*[F.sum(p).alias(p) for p in _SUMS])
     held = numbered.select("key", F.xxhash64("key", "text").alias("row"), F.count("*").over(Window.partitionBy("key", F.xxhash64("key", "text"))).alias("copies"))
     share = lambda p: F.col(p) / F.col("copies")
     return held.join(scored, "row").select(
