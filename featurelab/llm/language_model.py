@@ -33,6 +33,8 @@ BASE_DISCOUNT, BASE_STRENGTH = 0.5, 1.0
 BURN_IN, SAMPLES = 2, 3
 #: Bytes of text whose words one shard holds, about.
 SHARD_BYTES = 16 << 20
+#: Texts whose tokens are sorted at once.
+PACK_ROWS = 5000
 #: Tables of a word with more customers are drawn for so many and then grow as expected.
 SEATED = 64
 _TEXT_END = np.uint64(0x7E57E4D)
@@ -85,7 +87,7 @@ def _pack(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """Spread the tokens of each batch over shards by word; one of its packs also names its rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, PACK_ROWS) for b in batches for first in range(0, b.num_rows, PACK_ROWS)):
             codes, contexts, texts = [], [], []
             for first, end, data, offsets in byte_chunks(batch.column("text")):
                 words, at = word_codes(data, offsets, fold_case=True)

@@ -94,6 +94,25 @@ def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, end - first), pa.array(packed, pa.binary())], ["id", "codes"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end, codes, at in shingle_sets(batch.column("text")):
+            rows = pa.array(np.repeat(np.arange(first, end), np.diff(at)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), pa.array(codes.view(np.int64))], ["id", "code"])
+
+
+def _shared_sizes(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each of the ids the size of its shingle set, and how many of them another of the ids has too.
+
+    Two texts have at most the smaller of these numbers in common, which rules out most pairs unseen.
+    """
+    single = texts.join(sized(ids), "id").mapInArrow(_single_shingles, "id long, code long")
+    held = single.groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    alone = held.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = single.groupBy("id").agg(F.count("*").alias("size"))
+    return sizes.join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def confirmed_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets share at least `percent` % of their union.
 
@@ -142,8 +161,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     grouped = met.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     grouped = materialize(grouped.join(open_keys, "key"))
-    x, y = (grouped.select("key", F.col("id").alias(i), F.col("component").alias(f"of_{i}")) for i in ("i", "j"))
-    apart = x.join(y, "key").where("of_i < of_j").select(F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b")).distinct()
+    shared = materialize(_shared_sizes(texts, materialize(grouped.select("id").distinct())))
+    grouped = grouped.join(sized(shared.where(f"100 * shared >= {percent} * size")), "id")
+    x, y = (grouped.select("key", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "component", "size", "shared")]) for i in "xy")
+    most = F.least("shared_x", "shared_y")
+    alike = (x["key"] == y["key"]) & (F.col("component_x") < F.col("component_y")) & (100 * most >= percent * (F.col("size_x") + F.col("size_y") - most))
+    apart = x.join(y, alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     links = links.unionByName(confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent))
 
     copies = signed.where("n_shingles > 0").join(classes.where("id < last").select("identity", F.col("id").alias("class")), "identity").where("id > class")

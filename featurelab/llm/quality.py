@@ -23,6 +23,8 @@ NGRAMS, SLOT_BITS = (1, 2, 3), 16
 #: N-gram statistics use every labelled text.
 FIT_ROWS_PER_CLASS = 3000
 BROADCAST_LABELS = 2_000_000
+#: Texts whose n-grams are in memory at once.
+BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,11 @@ class QualityModel:
     offset: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        slots, offsets = distinct_slots(texts, NGRAMS, SLOT_BITS)
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[slots])])
-        margins = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.sqrt(np.maximum(np.diff(offsets), 1))
+        margins = np.zeros(len(texts))
+        for first in range(0, len(texts), BLOCK_ROWS):
+            slots, offsets = distinct_slots(texts.slice(first, BLOCK_ROWS), NGRAMS, SLOT_BITS)
+            sums = np.concatenate([[0.0], np.cumsum(self.weights[slots])])
+            margins[first : first + BLOCK_ROWS] = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.sqrt(np.maximum(np.diff(offsets), 1))
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -500, 500)))
 
 
@@ -75,6 +79,10 @@ def sigmoid_fit(margin: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: in
     return float(a), float(b)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, BLOCK_ROWS) for batch in batches for first in range(0, batch.num_rows, BLOCK_ROWS))
+
+
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
     """Fit on texts with labels 1 (good) and 0; rows with another label are left out.
 
@@ -85,7 +93,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 1 << SLOT_BITS
         counts = np.zeros((2, n + 1), np.int64)  # the last entry counts texts
-        for batch in batches:
+        for batch in _blocks(batches):
             slots, offsets = distinct_slots(batch.column("text"), NGRAMS, SLOT_BITS)
             good = batch.column("good").to_numpy()
             for c in (0, 1):
@@ -109,7 +117,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
     sample = rows.where(draw < F.when(F.col("good") == 1, float(share[1])).otherwise(float(share[0])))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             slots, offsets = distinct_slots(batch.column("text"), NGRAMS, SLOT_BITS)
             packed = [slots[a:b].astype(np.uint16).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(packed, pa.binary())], ["good", "slots"])
