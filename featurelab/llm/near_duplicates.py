@@ -162,10 +162,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     grouped = materialize(grouped.join(open_keys, "key"))
     shared = materialize(_shared_sizes(texts, materialize(grouped.select("id").distinct())))
-    grouped = grouped.join(sized(shared.where(f"100 * shared >= {percent} * size")), "id")
-    x, y = (grouped.select("key", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "component", "size", "shared")]) for i in "xy")
+    # Each pair comes from the first key that both texts have, not from every one.
+    every = grouped.groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    grouped = grouped.join(sized(shared.where(f"100 * shared >= {percent} * size")), "id").join(every, "id")
+    x, y = (grouped.select("key", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "component", "size", "shared", "keys")]) for i in "xy")
     most = F.least("shared_x", "shared_y")
     alike = (x["key"] == y["key"]) & (F.col("component_x") < F.col("component_y")) & (100 * most >= percent * (F.col("size_x") + F.col("size_y") - most))
+    alike &= F.get(F.array_intersect("keys_x", "keys_y"), F.lit(0)) == x["key"]
     apart = x.join(y, alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     links = links.unionByName(confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent))
 
