@@ -37,20 +37,20 @@ def normalized(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return out.withColumn("n", F.length("t"))
 
 
-def _full_fraction(threshold: int) -> float:
-    """Largest lev / (len a + len b) that still lets the full or sorted term round up to threshold."""
-    return 1.0 - (threshold - 0.5) / 100.0
+def _full_edits(total: Column, threshold: int) -> Column:
+    """Most edits between texts of ``total`` characters together whose score still rounds up to threshold."""
+    return F.floor(total * (201 - 2 * threshold) / 200).cast("int")
 
 
-def _window_edits(threshold: int) -> float:
-    """Largest lev / len(short) for the window term: 90 * (1 - lev / (2 len)) >= threshold - 0.5."""
-    return max(0.0, 2.0 * (1.0 - (threshold - 0.5) / 90.0))
+def _window_edits(short: Column, threshold: int) -> Column:
+    """The same for the shorter text inside a longer one, whose score is at most 90."""
+    return F.floor(short * max(0, 181 - 2 * threshold) / 90).cast("int")
 
 
 def band_candidates(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
-    f = _full_fraction(threshold)
+    f = (201 - 2 * threshold) / 200
     ratio = (1 + f) / (1 - f)
-    width = math.log(max(ratio, 1.0001))
+    width = math.log(max(ratio, 1.0001)) + 1e-9
     band = F.floor(F.log(F.col("n")) / F.lit(width)).cast("bigint")
     lb = left.select(F.col("id").alias("lid"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
     rb = right.select(F.col("id").alias("rid"), band.alias("band"))
@@ -66,7 +66,7 @@ def gram_rows(df: DataFrame, q_max: int = Q_MAX) -> DataFrame:
 
 def anchor_rows(df: DataFrame, threshold: int, q_max: int = Q_MAX) -> DataFrame:
     """``(id, q, gram)``: k + 1 disjoint q-grams of each text, k the edits the window term allows."""
-    k = F.floor(F.col("n") * F.lit(_window_edits(threshold))).cast("int")
+    k = _window_edits(F.col("n"), threshold)
     q = F.least(F.lit(q_max), F.floor(F.col("n") / (k + 1)).cast("int"))
     a = df.select("id", "t", k.alias("k"), q.alias("q")).where(F.col("q") >= 1)
     a = a.select("id", "t", "q", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("j"))
@@ -94,23 +94,21 @@ def match_score(a: Column, b: Column, threshold: int) -> Column:
     """Rounded fuzzy score, exact whenever it reaches ``threshold``; pairs that cannot reach it
     may come out lower (bounded edit distances stop early) and are filtered anyway."""
     la, lb = F.length(a), F.length(b)
-    f = _full_fraction(threshold)
 
     def sim(x, y, lx, ly):
-        bound = F.floor((lx + ly) * F.lit(f)).cast("int")
-        d = F.call_function("levenshtein", x, y, bound)
-        return F.when(d >= 0, 100.0 * (1.0 - d / (lx + ly))).otherwise(F.lit(0.0))
+        d = F.call_function("levenshtein", x, y, _full_edits(lx + ly, threshold))
+        return F.when(d >= 0, 100.0 * (lx + ly - d) / (lx + ly)).otherwise(F.lit(0.0))
 
     full = sim(a, b, la, lb)
     srt = 0.95 * sim(sorted_tokens(a), sorted_tokens(b), la, lb)
     short = F.when(la <= lb, a).otherwise(b)
     long = F.when(la <= lb, b).otherwise(a)
     ls, ll = F.least(la, lb), F.greatest(la, lb)
-    kb = F.floor(ls * F.lit(_window_edits(threshold))).cast("int")
+    kb = _window_edits(ls, threshold)
     dists = F.transform(F.sequence(F.lit(0), ll - ls),
                         lambda i: F.call_function("levenshtein", short, F.substring(long, i + 1, ls), kb))
     best = F.array_min(F.filter(dists, lambda d: d >= 0))
-    partial = F.when((ll >= WINDOW_RATIO * ls) & best.isNotNull(), 0.9 * 100.0 * (1.0 - best / (2.0 * ls)))
+    partial = F.when((ll >= WINDOW_RATIO * ls) & best.isNotNull(), 90.0 * (2 * ls - best) / (2 * ls))
     return F.round(F.greatest(full, srt, F.coalesce(partial, F.lit(0.0))), 0).cast("int")
 
 

@@ -181,16 +181,14 @@ def cumulative_from_top(df: DataFrame, order_col: str, sum_cols: list[str], buck
 
 
 def sequence_numbers(df: DataFrame, group_cols: list[str], order_expr, out: str = "seq",
-                     sub_buckets: int | None = None) -> DataFrame:
+                     sub_buckets: int = 64) -> DataFrame:
     """Number rows 0..n-1 within each group, ordered by ``order_expr`` inside hash sub-buckets.
 
     Each group is split into ``sub_buckets`` slices by a hash of ``order_expr``; rows are
     numbered within a slice and slice offsets (one row per group and slice) are added, so a
     group holding most of the table is still numbered by many tasks.
     """
-    spark = df.sparkSession
-    nb = sub_buckets or max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * 2)
-    d = df.withColumn("_ord", order_expr).withColumn("_sb", F.pmod(F.xxhash64(F.col("_ord"), F.lit(7)), F.lit(nb)))
+    d = df.withColumn("_ord", order_expr).withColumn("_sb", F.pmod(F.xxhash64(F.col("_ord"), F.lit(7)), F.lit(sub_buckets)))
     w = Window.partitionBy(*group_cols, "_sb").orderBy("_ord")
     d = d.withColumn("_in", F.row_number().over(w) - 1)
     sizes = d.groupBy(*group_cols, "_sb").agg(F.count(F.lit(1)).alias("_n"))

@@ -35,17 +35,14 @@ def frequency_index(df: DataFrame, cols: list[str]) -> DataFrame:
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def one_hot_column(df: DataFrame, col: str, out: str = "onehot", max_values: int = 10_000) -> DataFrame:
+def one_hot_column(df: DataFrame, col: str, out: str = "onehot") -> DataFrame:
     """Append an array of indicators, one per known value of ``col`` in frequency order.
 
-    The vocabulary is joined as a small table (one row per category); null or unknown values
-    give all zeros. The category count is checked so the vocabulary stays a bounded side.
+    The vocabulary is joined as a table of one row per category; null or unknown values give all zeros.
     """
     vocab = frequency_index(df, [col]).select(F.col("value").alias("_v"), F.col("code").alias("_code"))
     k = vocab.count()
-    if k > max_values:
-        raise ValueError(f"{col} has {k} categories, more than {max_values}")
-    j = df.join(F.broadcast(vocab), df[col] == vocab["_v"], "left")
+    j = df.join(vocab, df[col] == vocab["_v"], "left")
     ind = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.when(i == F.col("_code"), F.lit(1.0)).otherwise(F.lit(0.0)))
     ind = ind if k > 0 else F.array().cast("array<double>")

@@ -72,11 +72,12 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, c: float = CHOSE
     return spark.createDataFrame(rows, "feature string, coef double")
 
 
-def glm_fit(spark: SparkSession, data_dir: str, max_abs_coef: float = 25.0) -> DataFrame:
+def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised binomial GLM (logit link) by iteratively reweighted least squares.
 
-    Separation leaves the likelihood without a finite maximum: coefficients run off while
-    IRLS keeps iterating. The job reports that as an error instead of returning rows.
+    Separation leaves the likelihood without a finite maximum: the fit runs off to where the
+    curve is flat, so standard errors dwarf the coefficients. The job reports that as an error
+    instead of returning rows.
     """
     data = _standardized_amounts(spark, data_dir)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, fitIntercept=True,
@@ -84,9 +85,9 @@ def glm_fit(spark: SparkSession, data_dir: str, max_abs_coef: float = 25.0) -> D
     model = glr.fit(data)
     s = model.summary
     coefs = list(model.coefficients.toArray()) + [model.intercept]
-    if s.numIterations >= 100 or any(abs(c) > max_abs_coef for c in coefs):
-        raise ValueError("binomial likelihood has no finite maximum (separation); no coefficients reported")
     errs = s.coefficientStandardErrors
+    if s.numIterations >= 100 or not all(e < 50 * max(1.0, abs(c)) for c, e in zip(coefs, errs)):
+        raise ValueError("binomial likelihood has no finite maximum (separation); no coefficients reported")
     names = AMOUNTS + ["intercept"]
     return spark.createDataFrame([(n, float(c), float(e)) for n, c, e in zip(names, coefs, errs)],
                                  "feature string, coef double, std_err double")
@@ -208,10 +209,14 @@ def refit_top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
     """Per-fold metrics of the forest restricted to the k most important slots of the full fit."""
     train, _ = split_cases(spark, data_dir)
     slots = sorted(_forest_importances(spark, train), key=lambda t: (-t[3], t[1]))[:k]
-    slicer = VectorSlicer(inputCol="features_all", outputCol="features", indices=sorted(s[0] for s in slots))
+    wanted = {s[1] for s in slots}
 
     class _Slice:
+        """Keeps the wanted features by name: each fold has its own slots, and a category it never saw has none."""
+
         def transform(self, df):
+            kept = [r["slot"] for r in PP.feature_slot_names(df).collect() if r["feature"] in wanted]
+            slicer = VectorSlicer(inputCol="features_all", outputCol="features", indices=kept)
             return slicer.transform(df.withColumnRenamed("features", "features_all"))
 
     rows = _with_folds(labelled_cases(spark, data_dir))

@@ -3,10 +3,6 @@ from pyspark.sql import Window, functions as F
 from featurelab.operators.fuzzy import (banded_minhash_join, fuzzy_top_k, jaccard, match_score, minhash_join,
                                        normalized, trigram_sets)
 
-LEFT = ["Apple", "Banana", "Orange", "Strawberry"]
-RIGHT = ["Aple", "Mango", "Orag", "Straw", "Bannanna", "Tangananica", "Im a Banana", "Berry"]
-
-
 def _frames(spark, left, right):
     l = spark.createDataFrame(list(enumerate(left)), "lid long, t string")
     r = spark.createDataFrame(list(enumerate(right)), "rid long, t string")
@@ -25,13 +21,12 @@ def _brute(spark, l, r, threshold, limit):
             s.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= limit).collect()}
 
 
-def test_fruit_example(spark):
-    l, r = _frames(spark, LEFT, RIGHT)
-    got = {(x["lid"], x["rnk"]): (RIGHT[x["rid"]], x["score"]) for x in fuzzy_top_k(l, "lid", "t", r, "rid", "t", 80, 2).collect()}
-    assert got[(0, 1)] == ("Aple", 89)
-    assert got[(1, 1)] == ("Im a Banana", 90) and got[(1, 2)] == ("Bannanna", 86)
-    assert got[(2, 1)] == ("Orag", 80)
-    assert got[(3, 1)] == ("Straw", 90) and got[(3, 2)] == ("Berry", 90)
+def test_scores_worked_out_by_hand(spark):
+    # made-up texts: one edit in 12 or 13 characters, a text inside a longer one, and 21 edits in 200, which is 89.5
+    left, right = ["molino", "granja", "pan", "a" * 100], ["molina", "granjas", "pan dulce", "a" * 79 + "b" * 21]
+    l, r = _frames(spark, left, right)
+    got = {(x["lid"], x["rid"], x["score"]) for x in fuzzy_top_k(l, "lid", "t", r, "rid", "t", 90, 2).collect()}
+    assert got == {(0, 0, 92), (1, 1, 92), (2, 2, 90), (3, 3, 90)}
 
 
 def test_candidates_lose_nothing_against_all_pairs(spark):
