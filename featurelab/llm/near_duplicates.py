@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.components import connected_components
@@ -25,6 +25,7 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_POSITIONS = 10, 4
 POSITIONS = CHUNKS * CHUNK_POSITIONS
 DISTANCE = 2 * CHUNKS - 1
+PARITY_LONGS = 16
 _ODD = np.random.default_rng(7).integers(1, 1 << 62, (2, POSITIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,7 +53,7 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity and signature of each text's shingle set."""
+    """Size, identity, signature and parity of each text's shingle set."""
     for batch in batches:
         for first, end, codes, at in shingle_sets(batch.column("text")):
             sizes = np.diff(at)
@@ -65,10 +66,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     signature[some, k] = mix(least) >> np.uint64(48)
                 for k in range(2):
                     identity[some, k] = np.add.reduceat(mix(codes ^ _ODD[k, 0]), at[:-1][some])
+            parity = np.zeros((end - first) * PARITY_LONGS, np.uint64)
+            place = mix(codes ^ _ODD[0, 1])
+            cell = np.repeat(np.arange(end - first), sizes) * PARITY_LONGS + (place >> np.uint64(6)).astype(np.int64) % PARITY_LONGS
+            np.bitwise_xor.at(parity, cell, np.uint64(1) << (place & np.uint64(63)))
+            every = pa.array(np.arange(0, len(parity) + 1, PARITY_LONGS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").slice(first, end - first), pa.array(sizes),
-                pa.array([x.tobytes() for x in identity], pa.binary()), pa.array([x.tobytes() for x in signature], pa.binary())],
-                ["id", "n_shingles", "identity", "signature"])
+                pa.array([x.tobytes() for x in identity], pa.binary()), pa.array([x.tobytes() for x in signature], pa.binary()),
+                pa.ListArray.from_arrays(every, pa.array(parity.view(np.int64)))],
+                ["id", "n_shingles", "identity", "signature", "parity"])
 
 
 def _look_ups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,23 +101,15 @@ def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, end - first), pa.array(packed, pa.binary())], ["id", "codes"])
 
 
-def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end, codes, at in shingle_sets(batch.column("text")):
-            rows = pa.array(np.repeat(np.arange(first, end), np.diff(at)))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), pa.array(codes.view(np.int64))], ["id", "code"])
-
-
-def _shared_sizes(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each of the ids the size of its shingle set, and how many of them another of the ids has too.
+def _may_be_alike(percent: int) -> Column:
+    """Whether two shingle sets, seen by size and parity, can share `percent` % of their union.
 
-    Two texts have at most the smaller of these numbers in common, which rules out most pairs unseen.
+    A shingle flips one bit of its set's parity, so sets differ in at least as many shingles as
+    their parities differ in bits. Pairs that this rules out are never alike.
     """
-    single = texts.join(sized(ids), "id").mapInArrow(_single_shingles, "id long, code long")
-    held = single.groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    alone = held.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sizes = single.groupBy("id").agg(F.count("*").alias("size"))
-    return sizes.join(alone, "id", "left").select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    bits = [F.bit_count(F.get("parity_x", F.lit(k)).bitwiseXOR(F.get("parity_y", F.lit(k)))) for k in range(PARITY_LONGS)]
+    apart = F.greatest(F.abs(F.col("n_x") - F.col("n_y")), sum(bits[1:], bits[0]).cast("long"))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
 
 
 def confirmed_links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -144,11 +143,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     with a null component. Repeated rows each get a row.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    signed = materialize(texts.mapInArrow(_sign, "id long, n_shingles long, identity binary, signature binary"))
+    signed = materialize(texts.mapInArrow(_sign, "id long, n_shingles long, identity binary, signature binary, parity array<long>"))
     usable = signed.where("n_shingles > 0 and id is not null")
     # Texts with the same shingles form one class, named by its smallest key.
-    classes = usable.groupBy("identity").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.first("signature").alias("signature"))
-    classes = materialize(classes)
+    same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "parity")]
+    classes = materialize(usable.groupBy("identity").agg(F.min("id").alias("id"), F.max("id").alias("last"), *same))
 
     keys = classes.select("id", "signature").mapInArrow(_look_ups, "key long, id long")
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
@@ -161,13 +160,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     grouped = met.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     grouped = materialize(grouped.join(open_keys, "key"))
-    shared = materialize(_shared_sizes(texts, materialize(grouped.select("id").distinct())))
     # Each pair comes from the first key that both texts have, not from every one.
     every = grouped.groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    grouped = grouped.join(sized(shared.where(f"100 * shared >= {percent} * size")), "id").join(every, "id")
-    x, y = (grouped.select("key", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "component", "size", "shared", "keys")]) for i in "xy")
-    most = F.least("shared_x", "shared_y")
-    alike = (x["key"] == y["key"]) & (F.col("component_x") < F.col("component_y")) & (100 * most >= percent * (F.col("size_x") + F.col("size_y") - most))
+    seen = every.join(classes.select("id", F.col("n_shingles").alias("n"), "parity"), "id")
+    grouped = grouped.join(seen, "id")
+    x, y = (grouped.select("key", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "component", "n", "parity", "keys")]) for i in "xy")
+    alike = (x["key"] == y["key"]) & (F.col("component_x") < F.col("component_y")) & _may_be_alike(percent)
     alike &= F.get(F.array_intersect("keys_x", "keys_y"), F.lit(0)) == x["key"]
     apart = x.join(y, alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     links = links.unionByName(confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent))
