@@ -7,6 +7,7 @@ pipeline so holdout or out-of-fold rows never shape medians, vocabularies or wei
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from featurelab.operators.evaluation import auc_gini
 
+#: Models of one fold that are fitted at the same time.
+PARALLEL_FITS = 4
+
 
 def logistic_for_c(c: float, n_rows: int, max_iter: int = 200, tol: float = 1e-7,
                    label: str = "label", features: str = "features") -> LogisticRegression:
@@ -48,19 +52,6 @@ def svc(reg: float = 0.01, label: str = "label", features: str = "features") ->
     return LinearSVC(regParam=reg, maxIter=100, tol=1e-6, labelCol=label, featuresCol=features)
 
 
-def sized_for_fitting(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Cache a training frame with a partition count proportional to its rows.
-
-    Iterative optimisers run one job per iteration; thousands of near-empty partitions
-    would make each iteration pay task overhead for nothing. Large frames keep their layout.
-    """
-    n = df.count()
-    target = max(1, -(-n // rows_per_partition))
-    if target < df.rdd.getNumPartitions():
-        df = df.coalesce(target)
-    return df.persist()
-
-
 def positive_probability(pred: DataFrame, col: str = "probability", out: str = "score") -> DataFrame:
     return pred.withColumn(out, vector_to_array(F.col(col))[1])
 
@@ -98,29 +89,29 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
     """Mean and population std of per-fold ROC AUC for each setting.
 
     For each fold the preprocessing pipeline is fitted on the other folds, the transformed
-    training and validation rows are cached for the settings loop, and every setting is
-    fitted on the same training rows. ``(family, param, mean_auc, std_auc)``.
+    training and validation rows are cached, and every setting is fitted on the same training
+    rows, PARALLEL_FITS at a time. ``(family, param, mean_auc, std_auc)``.
     """
     results = {(s.family, s.param): [] for s in settings}
-    logistic = [s for s in settings if s.family == "logistic"]
     for f in range(k):
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
         pm = prep.fit(train)
-        tr = sized_for_fitting(pm.transform(train).select(label, "features"))
+        tr = pm.transform(train).select(label, "features").persist()
         va = pm.transform(valid).select(label, "features").persist()
         n = tr.count()
         n_in = vector_size(tr)
-        if len(logistic) > 1:
-            for s, auc in _joint_logistic_aucs(tr, va, logistic, n_in, label).items():
-                results[(s.family, s.param)].append(auc)
-        for s in settings:
-            if len(logistic) > 1 and s.family == "logistic":
-                continue
-            model = make_estimator(s, n, n_in, label).fit(tr)
-            scored = positive_probability(model.transform(va))
+
+        def auc_of(setting: Setting) -> float | None:
+            model = make_estimator(setting, n, n_in, label).fit(tr)
+            scored = positive_probability(model.transform(va)).select(label, "score").persist()
             auc = auc_gini(scored, label, "score").first()["auc"]
-            results[(s.family, s.param)].append(auc)
+            scored.unpersist()
+            return auc
+
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            for s, auc in zip(settings, pool.map(auc_of, settings), strict=True):
+                results[(s.family, s.param)].append(auc)
         tr.unpersist()
         va.unpersist()
     rows = []
@@ -132,26 +123,6 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
     return df.sparkSession.createDataFrame(rows, "family string, param double, mean_auc double, std_auc double")
 
 
-def _joint_logistic_aucs(tr: DataFrame, va: DataFrame, settings: list[Setting], dim: int, label: str) -> dict:
-    """Fit every logistic setting of a fold together (one Newton pass per step for all C)
-    and return the validation AUC of each."""
-    from featurelab.operators.grouped_logistic import fit_grouped_logistic
-
-    cs = {str(i): s.param for i, s in enumerate(settings)}
-    reps = F.explode(F.array(*[F.lit(g) for g in cs])).alias("g")
-    data = tr.select(reps, vector_to_array("features").alias("x"), F.col(label).alias("y"))
-    weights = fit_grouped_logistic(data, "g", "x", "y", dim, cs)
-    x = vector_to_array("features")
-    out = {}
-    for g, s in zip(cs, settings):
-        w = [float(v) for v in weights[g]]
-        dot = F.aggregate(F.zip_with(x, F.array(*[F.lit(v) for v in w[:-1]]), lambda a, b: a * b), F.lit(0.0),
-                          lambda acc, v: acc + v) + F.lit(w[-1])
-        scored = va.select(F.col(label), (1.0 / (1.0 + F.exp(-dot))).alias("score"))
-        out[s] = auc_gini(scored, label, "score").first()["auc"]
-    return out
-
-
 def mark_best(results: DataFrame) -> DataFrame:
     """``best`` is true for the highest mean AUC of each family, ties to the smaller parameter."""
     from pyspark.sql import Window
@@ -182,7 +153,7 @@ def fold_confusion(df: DataFrame, prep: Pipeline, estimator_for, fold_col: str =
         va = pm.transform(valid)
         if extra_stage is not None:
             tr, va = extra_stage.transform(tr), extra_stage.transform(va)
-        tr = sized_for_fitting(tr.select(label, "features"))
+        tr = tr.select(label, "features").persist()
         n = tr.count()
         model = estimator_for(n, vector_size(tr)).fit(tr)
         tr.unpersist()
@@ -209,7 +180,7 @@ def out_of_fold_scores(df: DataFrame, prep: Pipeline, setting: Setting, fold_col
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
         pm = prep.fit(train)
-        tr = sized_for_fitting(pm.transform(train).select(label, "features"))
+        tr = pm.transform(train).select(label, "features").persist()
         model = make_estimator(setting, tr.count(), vector_size(tr), label).fit(tr)
         tr.unpersist()
         p = positive_probability(model.transform(pm.transform(valid)))

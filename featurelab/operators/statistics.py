@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from featurelab.functions.stats import chi2_sf, normal_cdf, normal_ppf, student_t_two_sided
+from featurelab.session import materialize
 
 
 def _explode_rows(row_df: DataFrame, structs: list) -> DataFrame:
@@ -148,6 +149,7 @@ SW_SMALL_MEAN = [0.5440, -0.39978, 0.025054, -0.0006714]
 SW_SMALL_SD = [1.3822, -0.77857, 0.062767, -0.0020322]
 SW_LARGE_MEAN = [-1.5861, -0.31082, -0.083751, 0.0038915]
 SW_LARGE_SD = [-0.4803, -0.082676, 0.0030302]
+SW_FITTED_TO = 5000
 
 
 def _poly(coefs, x):
@@ -157,52 +159,61 @@ def _poly(coefs, x):
     return out
 
 
-def shapiro_wilk(df: DataFrame, cols: list[str], max_n: int = 5000, seed: int = 17) -> DataFrame:
-    """Shapiro-Wilk W and p-value per column (Royston's approximation).
+def _ranked_values(df: DataFrame, cols: list[str], piece: int) -> DataFrame:
+    """``(col_name, v, i)``: every value of each column with its rank from 1; nulls and NaN are left out.
 
-    Nulls are dropped. Columns with more than ``max_n`` values are tested on a deterministic
-    hash sample of ``max_n`` values: a hash pre-filter keeps slightly more than needed, then
-    the ``max_n`` smallest hashes are kept, so no task ever ranks more than about ``max_n``
-    values of a column. ``(col_name, n, w, p)``; null W below 3 values or for a constant column.
+    Equal values are counted first. Running counts go by value range, and the ranks of a frequent
+    value are dealt out in pieces, so no task needs a whole column or a whole value.
     """
-    long = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(c).cast("double").alias("v"))
-                                          for c in cols])).alias("cv"))
-            .select("cv.*").where(F.col("v").isNotNull()))
-    long = long.withColumn("_h", F.xxhash64(F.lit(seed), F.col("col_name"), F.col("v")))
-    counts = dict(long.groupBy("col_name").count().collect())
-    rate_expr = F.lit(1.0)
-    for c, n in counts.items():
-        if n > max_n:
-            rate_expr = F.when(F.col("col_name") == c, F.lit(min(1.0, 1.2 * max_n / n))).otherwise(rate_expr)
-    u = (F.pmod(F.col("_h"), F.lit(1_000_003)) / F.lit(1_000_003.0))
-    s = long.where(u < rate_expr)
-    s = s.withColumn("_k", F.row_number().over(Window.partitionBy("col_name").orderBy("_h"))).where(F.col("_k") <= max_n)
-    w = Window.partitionBy("col_name").orderBy("v")
-    s = s.withColumn("i", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("col_name")))
-    n = F.col("n").cast("double")
-    m = normal_ppf((F.col("i") - 0.375) / (n + 0.25))
-    s = s.withColumn("m", m)
-    per = Window.partitionBy("col_name")
-    s = (s.withColumn("mm", F.sum(F.col("m") * F.col("m")).over(per))
-         .withColumn("m_n", F.max(F.when(F.col("i") == F.col("n"), F.col("m"))).over(per))
-         .withColumn("m_n1", F.max(F.when(F.col("i") == F.col("n") - 1, F.col("m"))).over(per)))
-    uu = 1.0 / F.sqrt(n)
-    an = _poly(SW_LAST_WEIGHT, uu) + F.col("m_n") / F.sqrt(F.col("mm"))
-    an1 = _poly(SW_SECOND_LAST_WEIGHT, uu) + F.col("m_n1") / F.sqrt(F.col("mm"))
-    big = n > 5
-    phi = F.when(big, (F.col("mm") - 2 * F.col("m_n") ** 2 - 2 * F.col("m_n1") ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)) \
-        .otherwise((F.col("mm") - 2 * F.col("m_n") ** 2) / (1 - 2 * an ** 2))
-    i, nn = F.col("i"), F.col("n")
-    a_pos = (F.when(i == nn, an).when(i == 1, -an)
-             .when(big & (i == nn - 1), an1).when(big & (i == 2), -an1)
-             .otherwise(F.col("m") / F.sqrt(phi)))
-    a_pos = F.when(nn == 3, F.when(i == 1, -math.sqrt(0.5)).when(i == 3, math.sqrt(0.5)).otherwise(0.0)).otherwise(a_pos)
-    s = s.withColumn("a", a_pos)
-    s = s.withColumn("_mu", F.avg("v").over(per))
-    out = s.groupBy("col_name").agg(F.first("n").alias("n"), F.sum(F.col("a") * F.col("v")).alias("av"),
-                                    F.sum((F.col("v") - F.col("_mu")) ** 2).alias("ssq"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    values = df.select(F.explode(pairs).alias("cv")).select("cv.*").where("v is not null and not isnan(v)")
+    counts = values.groupBy("col_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = materialize(counts.repartitionByRange("col_name", "v").withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy("col_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("col_name", "part").agg(F.sum("cnt").alias("total")).select(
+        "col_name", "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("off"))
+    inside = Window.partitionBy("col_name", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("cnt").over(inside)).join(offsets, ["col_name", "part"])
+    last = F.col("off") + F.col("upto")
+    pieces = ranked.select("col_name", "v", last.alias("last"),
+                           F.explode(F.sequence(last - F.col("cnt") + 1, last, F.lit(piece).cast("long"))).alias("start"))
+    end = F.least(F.col("start") + (piece - 1), F.col("last"))
+    return pieces.repartition("col_name", "start").select("col_name", "v", F.explode(F.sequence("start", end)).alias("i"))
+
+
+def shapiro_wilk(df: DataFrame, cols: list[str], piece: int = 1000) -> DataFrame:
+    """Shapiro-Wilk W and p-value of each column over all its values (Royston's approximation).
+
+    ``(col_name, n, w, p, extrapolated)``. Nulls and NaN do not count. W and p are null below 3
+    values or for a constant column. ``extrapolated`` marks columns with more than SW_FITTED_TO
+    values: their p comes from the same formula, outside the range it was fitted to.
+    """
+    values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
+    row = df.agg(*[F.count(x).alias(f"n{k}") for k, x in enumerate(values)],
+                 *[F.var_pop(x).alias(f"v{k}") for k, x in enumerate(values)])
+    sizes = _explode_rows(row, [F.struct(F.lit(c).alias("col_name"), F.col(f"n{k}").alias("n"),
+                                         (F.col(f"v{k}") * F.col(f"n{k}")).alias("ssq")) for k, c in enumerate(cols)])
+    sizes = materialize(sizes)  # one row per column
+    n, i, v = F.col("n").cast("double"), F.col("i"), F.col("v")
+    score = lambda rank: normal_ppf((rank - 0.375) / (n + 0.25))
+    ranked = _ranked_values(df, cols, piece).join(F.broadcast(sizes), "col_name").withColumn("m", score(i))
+    sums = ranked.groupBy("col_name").agg(
+        F.sum(F.col("m") * v).alias("mv"), F.sum(F.col("m") * F.col("m")).alias("mm"),
+        (F.max(F.when(i == F.col("n"), v)) - F.max(F.when(i == 1, v))).alias("ends"),
+        (F.max(F.when(i == F.col("n") - 1, v)) - F.max(F.when(i == 2, v))).alias("next"))
+    out = sizes.join(sums, "col_name", "left").withColumn("m_n", score(n)).withColumn(
+        "m_n1", F.when(F.col("n") > 5, score(n - 1)).otherwise(0.0))
+    # The outermost weights (and the next ones above 5 values) have formulas of their own; the rest follow the scores.
+    root, unit = F.sqrt("mm"), 1.0 / F.sqrt(n)
+    an = _poly(SW_LAST_WEIGHT, unit) + F.col("m_n") / root
+    an1 = F.when(F.col("n") > 5, _poly(SW_SECOND_LAST_WEIGHT, unit) + F.col("m_n1") / root).otherwise(0.0)
+    phi = (F.col("mm") - 2 * F.col("m_n") ** 2 - 2 * F.col("m_n1") ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+    inner = F.col("mv") - F.col("m_n") * F.col("ends") - F.col("m_n1") * F.col("next")
+    av = (F.when(F.col("n") == 3, math.sqrt(0.5) * F.col("ends"))
+          .when(F.col("n") > 3, an * F.col("ends") + an1 * F.col("next") + inner / F.sqrt(phi)))
+    out = out.withColumn("av", av)
     nd = F.col("n").cast("double")
-    wstat = F.when((F.col("n") >= 3) & (F.col("ssq") > 0), F.least(F.col("av") ** 2 / F.col("ssq"), F.lit(1.0)))
+    wstat = F.when((F.col("n") >= 3) & (F.col("ends") > 0), F.least(F.col("av") ** 2 / F.col("ssq"), F.lit(1.0)))
     out = out.select("col_name", F.col("n").cast("bigint").alias("n"), wstat.alias("w"))
     ln = F.log(nd)
     w1 = F.log(1.0 - F.col("w"))
@@ -215,4 +226,4 @@ def shapiro_wilk(df: DataFrame, cols: list[str], max_n: int = 5000, seed: int =
          .when(F.col("n") == 3, p3)
          .when(F.col("n") <= 11, 1.0 - normal_cdf(z_small))
          .otherwise(1.0 - normal_cdf(z_large)))
-    return out.withColumn("p", p)
+    return out.withColumn("p", p).withColumn("extrapolated", F.col("n") > SW_FITTED_TO)

@@ -251,7 +251,7 @@ def aml_risk_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     best = best_f1_threshold(threshold_sweep(oof, "y", "score")).first()
     threshold = float(best["threshold"]) if best else 0.5
     pm = pipe.fit(train)
-    tr = M.sized_for_fitting(pm.transform(train).select(LABEL, "features"))
+    tr = pm.transform(train).select(LABEL, "features").persist()
     model = M.make_estimator(setting, tr.count(), M.vector_size(tr), LABEL).fit(tr)
     tr.unpersist()
     scored = M.positive_probability(model.transform(pm.transform(test))).withColumn(

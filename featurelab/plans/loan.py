@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from featurelab.functions.dates import month_slug, parse_day_first, roll_to_month_start
 from featurelab.operators import history as H
 from featurelab.operators import quotes as Q
-from featurelab.session import output_dir
+from featurelab.session import materialize, output_dir
 from featurelab.sources.tables import read_table
 
 PRODUCT_BANDS = [f"rng_{kind}_{p}" for p in ["ahorro", "cte", "ffmm", "plazo", "cts", "pld", "hip", "tc"]
@@ -56,15 +56,15 @@ def quote_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Type the raw quotes and publish them as Parquet under ``out_dir`` (by default the
     session's output folder for this job).
 
-    A month text that does not parse fails the write, so no partial table is published.
-    Rerunning overwrites the previous table rather than appending to it.
+    All rows are typed and stored aside first: a month text that does not parse fails the job
+    there, and the table published before stays as it was. A rerun replaces that table.
     """
     typed = typed_quotes(spark, data_dir).select(
         "cod_solicitud", "cod_cliente", "mes_cotizacion", "garantia", "importe",
         F.col("plazo").cast("bigint"), "tea_minima", "flg_desembolso", "lote")
     out_dir = out_dir or output_dir(spark, "quote_ingest")
     path = f"{out_dir.rstrip('/')}/quotes_typed"
-    typed.write.mode("overwrite").parquet(path)
+    materialize(typed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

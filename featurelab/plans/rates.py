@@ -31,12 +31,9 @@ def page_cells(pages: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
 def rate_rows(pages: DataFrame) -> DataFrame:
     """``(par, date, rate, month, fetched_at, page_id)``: a date cell paired with the cell right
     after it when that one reads ``1 X = N Y`` (decimal comma); everything else is ignored."""
-    cells = td_cells(F.col("html"))
-    n = F.size(cells)
-    idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
-    pairs = F.transform(idx, lambda i: F.struct(F.element_at(cells, i + 1).alias("d"),
-                                                F.element_at(cells, i + 2).alias("r")))
-    p = pages.select("par", "fetched_at", "page_id", F.explode(pairs).alias("p"))
+    p = pages.select("par", "fetched_at", "page_id", td_cells(F.col("html")).alias("d"))
+    p = p.withColumn("r", F.slice("d", 2, F.size("d")))
+    p = p.select("par", "fetched_at", "page_id", F.explode(F.arrays_zip("d", "r")).alias("p"))
     d, r = F.col("p.d"), F.col("p.r")
     day = F.regexp_extract(d, "(?i)" + DATE_CELL, 1)
     mon = month_number_es(F.regexp_extract(d, "(?i)" + DATE_CELL, 2))

@@ -37,9 +37,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def keyed_rows(batch: DataFrame) -> DataFrame:
-    """Distinct rows with a data month, their parsed month and a content key."""
+    """Distinct rows with a data month, their parsed month and a content key.
+
+    The key holds the load time in microseconds since 1970, which no session time zone changes.
+    """
     rows = batch.select(*RAW_COLS).where(F.col("mes_data").isNotNull())
-    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_COLS])), 256)
+    exact = [F.unix_micros(c).alias(c) if c == "ts_carga" else F.col(c) for c in RAW_COLS]
+    key = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
     return (rows.withColumn("row_key", key).dropDuplicates(["row_key"])
             .withColumn("data_month", parse_day_first("mes_data")))
 

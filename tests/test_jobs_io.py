@@ -33,6 +33,9 @@ def test_quote_ingest_reruns_replace_and_bad_month_fails(spark, tmp_path):
         loan.quote_ingest(spark, data, bad_out)
     published = os.path.join(bad_out, "quotes_typed")
     assert not os.path.exists(os.path.join(published, "_SUCCESS"))
+    with pytest.raises(Exception):
+        loan.quote_ingest(spark, data, out)
+    assert spark.read.parquet(os.path.join(out, "quotes_typed")).count() == 2
 
 
 def test_case_cleaning_report_and_overwrite(spark, small_dir, tmp_path):

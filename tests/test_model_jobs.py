@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.operators import models
 from featurelab.operators.ordered import sequence_numbers
 from featurelab.plans import case_models
 
@@ -39,3 +40,17 @@ def test_steep_but_finite_fit_is_reported_and_separation_is_an_error(spark, monk
     _amount_cases(spark, monkeypatch, [(i / 100, i >= 200) for i in range(400)])
     with pytest.raises(Exception, match="finite maximum|separation"):
         case_models.glm_fit(spark, "").collect()
+
+
+def test_tuning_finds_a_planted_signal(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(float(i % 2), (i % 2) * 2.0 + (i * 7 % 10) / 5.0, float(i * 11 % 13), i // 2 % 5) for i in range(400)]
+    table = spark.createDataFrame(rows, "label double, signal double, noise double, fold int")
+    settings = [models.Setting("logistic", 0.1), models.Setting("logistic", 1.0), models.Setting("forest", 5.0)]
+    for column, low, high in (("signal", 0.9, 1.0), ("noise", 0.3, 0.7)):
+        prep = Pipeline(stages=[VectorAssembler(inputCols=[column], outputCol="features")])
+        found = models.mark_best(models.cross_validated_auc(table, prep, settings)).collect()
+        assert len(found) == 3 and all(low <= r["mean_auc"] <= high and r["std_auc"] >= 0 for r in found)
+        assert sorted(r["family"] for r in found if r["best"]) == ["forest", "logistic"]

@@ -65,3 +65,17 @@ def test_card_stream_counts_repeats_once_across_restarts(spark, tmp_path):
     got = {(r["cod_cliente"], r["data_month"]): (r["n_rows"], r["total"]) for r in CS.read_totals(spark, table).collect()}
     assert got == {("A", dt.date(2019, 12, 1)): (2, 8.0), ("B", dt.date(2019, 11, 1)): (1, 0.0)}
     assert os.path.isdir(ckpt)
+
+
+def test_card_rows_are_told_apart_by_microseconds_and_not_by_time_zone(spark):
+    row = "'A' cod_cliente, '01/03/2019' mes_cotizacion, '01/02/2019' mes_data, 't' id_tarjeta, 'PEN' cd_divisa, cast(null as string) tp_tarjeta, 1.5D rng_importe"
+    times = "timestamp_micros(1550000000000001), timestamp_micros(1550000000000002), timestamp_micros(1550000000000002)"
+    batch = spark.sql(f"select {row}, explode(array({times})) ts_carga")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    keys = {r["row_key"] for r in CS.keyed_rows(batch).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+        again = {r["row_key"] for r in CS.keyed_rows(batch).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(keys) == 2 and keys == again

@@ -1,4 +1,6 @@
 import math
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -55,8 +57,6 @@ def test_wide_correlation_matches_pairwise_aggregates(spark):
 
 
 def test_shapiro_wilk_separates_normal_from_skewed(spark):
-    import random
-
     rng = random.Random(11)
     normal = [rng.gauss(0, 1) for _ in range(400)]
     skewed = [rng.expovariate(1.0) ** 3 for _ in range(400)]
@@ -65,3 +65,30 @@ def test_shapiro_wilk_separates_normal_from_skewed(spark):
     assert got["n"]["w"] > 0.98 and got["n"]["p"] > 0.01
     assert got["s"]["w"] < 0.8 and got["s"]["p"] < 1e-6
     assert F is not None
+
+
+def _plain_w(values):
+    """W by its definition: all weights written out, in plain Python."""
+    x, n = sorted(values), len(values)
+    m = [statistics.NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)]
+    mm, u = sum(t * t for t in m), n ** -0.5
+    poly = lambda coefs: sum(c * u ** k for k, c in enumerate(coefs))
+    last, second = poly(ST.SW_LAST_WEIGHT) + m[-1] / mm ** 0.5, poly(ST.SW_SECOND_LAST_WEIGHT) + m[-2] / mm ** 0.5
+    phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * last ** 2 - 2 * second ** 2)
+    a = [-last, -second, *[t / phi ** 0.5 for t in m[2:-2]], second, last]
+    mean = sum(x) / n
+    return sum(p * q for p, q in zip(a, x)) ** 2 / sum((q - mean) ** 2 for q in x)
+
+
+def test_shapiro_wilk_reads_every_value_of_long_columns_with_ties(spark):
+    rng = random.Random(5)
+    rows = [(float(rng.choice([0, 0, 0, 1, 2, 5])), rng.gauss(50, 3), 7.0, None if k % 2 else math.nan) for k in range(300)]
+    base = spark.createDataFrame(rows, "tied double, smooth double, constant double, empty double")
+    for copies in (1, 40):
+        table = base.crossJoin(spark.range(copies)).drop("id")
+        got = {r["col_name"]: r for r in ST.shapiro_wilk(table, base.columns, piece=64).collect()}
+        assert set(got) == set(base.columns)
+        for k, c in enumerate(["tied", "smooth"]):
+            assert got[c]["n"] == 300 * copies and got[c]["extrapolated"] == (copies == 40)
+            assert math.isclose(got[c]["w"], _plain_w([r[k] for r in rows] * copies), rel_tol=1e-6)
+        assert got["constant"]["w"] is None and got["empty"]["n"] == 0 and got["empty"]["p"] is None
