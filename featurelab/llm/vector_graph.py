@@ -25,6 +25,8 @@ SHARD_VECTORS = 1500
 OVERLAP = 3
 DEGREE, NEAREST, RELAX = 24, 48, 1.2
 STEPS = 24
+#: Pairs of vectors, or links to spread from, that a task handles at once.
+PAIRS = 20_000
 
 
 def robust_prune(vectors: np.ndarray, near: np.ndarray, distance: np.ndarray, degree: int = DEGREE) -> np.ndarray:
@@ -70,6 +72,12 @@ def _neighbours(at: np.ndarray, to: np.ndarray, offsets: np.ndarray) -> tuple[np
     return to[np.arange(len(entry)) - np.repeat(np.cumsum(size) - size, size) + offsets[at][entry]], entry
 
 
+def _cosines(vectors: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cosine of each pair of rows; hubs have so many neighbours that their vectors aren't all copied at once."""
+    parts = range(0, len(x), PAIRS)
+    return np.concatenate([np.zeros(0), *(np.einsum("rd,rd->r", vectors[x[i : i + PAIRS]], vectors[y[i : i + PAIRS]]) for i in parts)])
+
+
 def search_range(vectors: np.ndarray, to: np.ndarray, offsets: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a cosine of `least` or more that the searches for all nodes find."""
     n = len(vectors)
@@ -79,7 +87,7 @@ def search_range(vectors: np.ndarray, to: np.ndarray, offsets: np.ndarray, least
     moving = np.arange(n)
     for _ in range(STEPS):  # greedy walk of all queries side by side
         next_, entry = _neighbours(at[moving], to, offsets)
-        close = np.einsum("rd,rd->r", vectors[next_], vectors[moving[entry]])
+        close = _cosines(vectors, next_, moving[entry])
         order = np.lexsort((close, entry))
         last = order[np.flatnonzero(np.r_[entry[order][1:] != entry[order][:-1], True][: len(order)])]
         better = close[last] > closeness[moving[entry[last]]]
@@ -91,9 +99,13 @@ def search_range(vectors: np.ndarray, to: np.ndarray, offsets: np.ndarray, least
     found = np.unique(np.r_[np.arange(n) * (n + 1), reached * n + at[reached]])
     newest = found
     while len(newest):  # spread from everything in range
-        next_, entry = _neighbours(newest % n, to, offsets)
-        pairs = np.setdiff1d((newest // n)[entry] * n + next_, found)
-        newest = np.concatenate([p[np.einsum("rd,rd->r", vectors[p // n], vectors[p % n]) >= least] for p in np.array_split(pairs, len(pairs) // 200_000 + 1)])
+        fresh = [newest[:0]]
+        for part in np.array_split(newest, len(newest) // PAIRS + 1):
+            next_, entry = _neighbours(part % n, to, offsets)
+            pairs = np.unique((part // n)[entry] * n + next_)
+            pairs = pairs[found[np.minimum(np.searchsorted(found, pairs), len(found) - 1)] != pairs]
+            fresh.append(pairs[_cosines(vectors, pairs // n, pairs % n) >= least])
+        newest = np.unique(np.concatenate(fresh))
         found = np.union1d(found, newest)
     query, node = found // n, found % n
     return query[query != node], node[query != node]
