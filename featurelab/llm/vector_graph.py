@@ -111,6 +111,16 @@ def search_range(vectors: np.ndarray, to: np.ndarray, offsets: np.ndarray, least
     return query[query != node], node[query != node]
 
 
+def least_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest of n nodes that each reaches over any number of the links a-b."""
+    least = np.arange(n)
+    while (least[a] != least[b]).any():
+        x, y = least[a], least[b]
+        np.minimum.at(least, np.maximum(x, y), np.minimum(x, y))
+        least = least[least]
+    return least
+
+
 def _unpack(shard: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(shard["vector"].to_pylist()), np.float64).reshape(shard.num_rows, -1)
 
@@ -161,7 +171,7 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
 
     def search(shard: pa.Table) -> pa.Table:
-        """Links of the shard's vectors, each counted only in the first shard that both share, and the smallest vector that each reaches directly."""
+        """Links of the shard's vectors, each counted only in the first shard that both share, and the smallest vector that each reaches over the shard's links."""
         order = np.argsort(shard["id"].to_numpy())
         shard = shard.take(pa.array(order))
         ids, copies, v = shard["id"].to_numpy(), shard["copies"].to_numpy(), _unpack(shard)
@@ -179,9 +189,7 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
             first = np.where(shared, np.minimum(first, own[query, k]), first)
         here = first == shard["shard"][0].as_py()
         links = np.bincount(query[here], copies[node[here]], len(ids)).astype(np.int64)
-        least_id = ids.copy()
-        np.minimum.at(least_id, query, ids[node])
-        return pa.table({"id": ids, "links": links, "least": least_id})
+        return pa.table({"id": ids, "links": links, "least": ids[least_reached(len(ids), query, node)]})
 
     found = materialize(placed.join(united, "id").groupBy("shard").applyInArrow(search, "id long, links long, least long"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

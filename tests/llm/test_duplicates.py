@@ -105,6 +105,13 @@ def test_vector_groups_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in range(900, 905))
 
 
+def test_a_chain_of_close_vectors_is_one_group(spark):
+    turned = {1: 0, 5: 20, 6: 40, 2: 60, 9: 180}
+    rows = [(i, [float(np.cos(np.radians(x))), float(np.sin(np.radians(x)))]) for i, x in turned.items()]
+    found = vector_graph.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 1, True), (5, 2, 1, False), (6, 2, 1, False), (2, 1, 1, False), (9, 0, 9, True)}
+
+
 def test_benchmark_windows_are_found_word_for_word(spark, documents):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "Tiny item!"), (3, None), (4, "--"), (None, "common words"), (10, item), (5, "solo")], "item_id long, text string")
