@@ -112,6 +112,19 @@ def test_a_chain_of_close_vectors_is_one_group(spark):
     assert {tuple(r) for r in found} == {(1, 1, 1, True), (5, 2, 1, False), (6, 2, 1, False), (2, 1, 1, False), (9, 0, 9, True)}
 
 
+def test_links_between_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 40)
+    rng = np.random.default_rng(4)
+    loose, spread = rng.normal(size=(200, 16)), rng.normal(size=16) + rng.normal(size=(400, 16)) * 0.2
+    v = np.concatenate([loose, loose + rng.normal(size=loose.shape) * 0.3, spread])
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = vector_graph.vector_groups(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>"))
+    counts = np.array([r["n_links"] for r in found.orderBy("vec_id").collect()])
+    assert (counts <= links).all()
+    assert counts[:400].sum() >= 0.9 * links[:400].sum() and counts[400:].sum() >= 0.9 * links[400:].sum()
+
+
 def test_benchmark_windows_are_found_word_for_word(spark, documents):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "Tiny item!"), (3, None), (4, "--"), (None, "common words"), (10, item), (5, "solo")], "item_id long, text string")
