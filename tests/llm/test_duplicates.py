@@ -73,6 +73,21 @@ def test_passages_of_earlier_documents_are_removed(documents):
     assert passages.without_repeated_passages(documents().limit(0)).count() == 0
 
 
+def test_a_notice_in_many_surroundings_is_indexed_once(documents, monkeypatch):
+    rng = np.random.default_rng(7)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 100_000, n)]
+    notice = word(60)
+    search = passages._search_shard
+
+    def search_few(shard):
+        assert shard.num_rows <= 10
+        return search(shard)
+
+    monkeypatch.setattr(passages, "_search_shard", search_few)
+    found = passages.without_repeated_passages(documents(*[(i, " ".join(word(50) + notice + word(50))) for i in range(40)])).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 60 if i else 0 for i in range(40)}
+
+
 def test_index_finds_what_a_scan_finds():
     rng = np.random.default_rng(8)
     texts = [rng.integers(0, 3, n).astype(np.uint64) for n in (40, 1, 25, 60)]
