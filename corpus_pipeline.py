@@ -28,14 +28,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, and one of equal rows."""
-    groups = materialize(near_duplicate_groups(docs))
-    repeated = materialize(groups.where("doc_id is not null and kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    rest = docs.join(sized(groups.where("not kept").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate group, and one of equal rows.
+
+    Different texts with one doc_id are documents of their own.
+    """
+    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = materialize(near_duplicate_groups(rows, key="row"))
+    repeated = materialize(groups.where("row is not null").groupBy("row").count().where("count > 1").select("row"))
+    copied = groups.where("not kept").select("component_id").distinct()
+    members = groups.join(copied, "component_id").select("row", "component_id").distinct()
+    members = materialize(members.join(rows.select("row", "doc_id"), "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    rest = rows.join(sized(members.select("row").distinct().join(first, "row", "left_anti")), "row", "left_anti")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(sized(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates()
-    return rest.join(sized(repeated), "doc_id", "left_anti").select(docs.columns).unionByName(once)
+        return rest.select(docs.columns)
+    once = rest.join(sized(repeated), "row", "left_semi").select(docs.columns).dropDuplicates()
+    return rest.join(sized(repeated), "row", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,3 +84,10 @@ def test_mix_takes_a_prefix_that_just_meets_each_budget(documents):
 def test_pipeline_runs_on_small_tables(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir)
     assert 0 < mixed.count() < 200 and {"doc_id", "text", "copies"} <= set(mixed.columns)
+
+
+def test_texts_that_share_an_id_are_deduplicated_apart(spark, documents):
+    one, two = (" ".join(f"{name}{i}" for i in range(40)) for name in "ab")
+    docs = documents((1, one), (2, one), (2, two), (3, two), (4, "alone"), (4, "alone"), (None, one))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (4, "alone"), (None, one)], key=str)
