@@ -22,6 +22,8 @@ NGRAMS, SLOT_BITS = (1, 2, 3), 16
 #: Labelled texts the hinge-loss model is fitted on, at most about so many of each class.
 #: N-gram statistics use every labelled text.
 FIT_ROWS_PER_CLASS = 3000
+#: The same for their distinct n-grams, which take two bytes each, so that long texts don't fill the driver's memory.
+FIT_NGRAMS_PER_CLASS = 16_000_000
 BROADCAST_LABELS = 2_000_000
 #: Texts whose n-grams are in memory at once.
 BLOCK_ROWS = 256
@@ -51,21 +53,26 @@ def hinge_fit(slots: np.ndarray, offsets: np.ndarray, scale: np.ndarray, y: np.n
     y holds 1 and -1. Row i has the features scale[slots] over the root of its number of slots.
     """
     w, dual = np.zeros(len(scale)), np.zeros(len(y))
-    rows = [slots[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    values = [scale[r] / np.sqrt(max(len(r), 1)) for r in rows]
-    squares = np.array([v @ v for v in values])
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(y)):
-            if squares[i] > 0:
-                gradient = y[i] * (w[rows[i]] @ values[i]) - 1
-                new = min(max(dual[i] - gradient / squares[i], 0.0), cost[i])
+            row = slots[offsets[i] : offsets[i + 1]]
+            values = scale[row] / np.sqrt(max(len(row), 1))
+            square = values @ values
+            if square > 0:
+                gradient = y[i] * (w[row] @ values) - 1
+                new = min(max(dual[i] - gradient / square, 0.0), cost[i])
                 if new != dual[i]:
-                    w[rows[i]] += (new - dual[i]) * y[i] * values[i]
+                    w[row] += (new - dual[i]) * y[i] * values
                     dual[i] = new
     return w
 
 
+def row_margins(weights: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each row's slots over the root of their number."""
+    return np.array([weights[slots[a:b]].sum() / np.sqrt(max(b - a, 1)) for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+
+
 def sigmoid_fit(margin: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset of the logistic curve through weighted outcomes y (0 or 1), with a slight pull to zero."""
     a, b = 1.0, 0.0
@@ -112,7 +119,7 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
         share = (texts[1] + 1) / (texts.sum() + 2)
         return QualityModel(np.zeros_like(ratio), 0.0, float(np.log(share / (1 - share))))
 
-    share = np.minimum(1, FIT_ROWS_PER_CLASS / texts)
+    share = np.minimum(1, np.minimum(FIT_ROWS_PER_CLASS / texts, FIT_NGRAMS_PER_CLASS / np.maximum(counts[:, :-1].sum(1), 1)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     sample = rows.where(draw < F.when(F.col("good") == 1, float(share[1])).otherwise(float(share[0])))
 
@@ -124,21 +131,14 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality")
 
     drawn = sample.mapInArrow(extract, "good int, slots binary").toPandas().sort_values(["good", "slots"])
     good = drawn["good"].to_numpy()
-    slots = np.frombuffer(b"".join(drawn["slots"]), np.uint16).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum([len(s) // 2 for s in drawn["slots"]])])
-    del drawn
-    apart = np.arange(len(good)) % 4 == 3  # the curve from margins to scores is fitted on texts the weights haven't seen
-    model = None
-    for part in (~apart, np.ones(len(good), bool)):
-        kept = np.repeat(part, np.diff(offsets))
-        w = hinge_fit(slots[kept], np.concatenate([[0], np.cumsum(np.diff(offsets)[part])]), ratio, 2.0 * good[part] - 1, np.ones(part.sum()))
-        weights = w * ratio
-        if model is None:
-            sums = np.concatenate([[0.0], np.cumsum(weights[slots])])
-            margin = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.sqrt(np.maximum(np.diff(offsets), 1))
-            curve = sigmoid_fit(margin[apart], good[apart].astype(float), np.where(good[apart] == 1, 1 / share[1], 1 / share[0]))
-        model = QualityModel(weights, *curve)
-    return model
+    slots = np.frombuffer(b"".join(drawn.pop("slots")), np.uint16)
+    # The curve from margins to scores is fitted on every fourth text, with weights that haven't seen these.
+    apart = np.arange(len(good)) % 4 == 3
+    y, cost = 2.0 * good - 1, np.ones(len(good))
+    curve = sigmoid_fit(row_margins(hinge_fit(slots, offsets, ratio, y, np.where(apart, 0.0, cost)) * ratio, slots, offsets)[apart],
+                        good[apart].astype(float), np.where(good[apart] == 1, 1 / share[1], 1 / share[0]))
+    return QualityModel(hinge_fit(slots, offsets, ratio, y, cost) * ratio, *curve)
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:
