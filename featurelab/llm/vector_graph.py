@@ -252,6 +252,8 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     # Equal vectors are searched once and count as often as they occur.
     classes = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("copies")))
     n = classes.count()
+    if not n:
+        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(int((1 << 30) / SHARD_VECTORS))) if n > 2 * SHARD_VECTORS else classes.orderBy("id").limit(1)
     centres = np.frombuffer(b"".join(r["vector"] for r in drawn.orderBy("id").select("vector").collect()), np.float64).reshape(-1, max(length, 1))
 

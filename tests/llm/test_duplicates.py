@@ -155,3 +155,10 @@ def test_benchmark_windows_are_found_word_for_word(spark, documents):
     digest = hashlib.sha256(b"1,10").hexdigest()
     assert found.where("row.key = 1").select(F.sha2(F.concat_ws(",", "items"), 256)).first()[0] == digest
     assert contamination.contamination(docs, items.limit(0)).where("items is not null").count() == 0
+
+
+def test_vectors_that_link_with_nothing(spark):
+    schema = "vec_id long, embedding array<float>"
+    assert vector_graph.vector_groups(spark.createDataFrame([], schema)).collect() == []
+    useless = spark.createDataFrame([(2, None), (1, [0.0, 0.0]), (3, [None, 1.0]), (None, [float("nan"), 1.0])], schema)
+    assert {tuple(r) for r in vector_graph.vector_groups(useless).collect()} == {(2, 0, 2, True), (1, 0, 1, True), (3, 0, 3, True), (None, 0, None, True)}
