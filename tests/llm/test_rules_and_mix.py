@@ -91,3 +91,16 @@ def test_texts_that_share_an_id_are_deduplicated_apart(spark, documents):
     docs = documents((1, one), (2, one), (2, two), (3, two), (4, "alone"), (4, "alone"), (None, one))
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (4, "alone"), (None, one)], key=str)
+
+
+def test_pipeline_stages_keep_a_column_named_row(spark, tmp_path):
+    """Made-up documents; the third holds a benchmark item, the second copies the first."""
+    item = "the quick brown fox jumps over the lazy dog near a quiet river"
+    texts = ["one two three four five six seven", "one two three four five six seven", f"so {item} it was", None, ""]
+    docs = spark.createDataFrame([(i, t, 10 * i) for i, t in enumerate(texts)] + [(None, None, 7)], "doc_id long, text string, row long")
+    spark.createDataFrame([("b1", item), ("b2", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), str(tmp_path))
+    assert clean.columns == docs.columns
+    assert {tuple(r) for r in clean.collect()} == {(0, texts[0], 0), (3, None, 30), (4, "", 40), (None, None, 7)}
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs.limit(0), str(tmp_path)).collect() == []
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").collect() == []
