@@ -27,31 +27,40 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where(quality_score(model, F.col("text")) >= 0.5)
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that docs doesn't have."""
+    name = "_row"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name = "_" + name
+    return name
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, and one of equal rows.
 
-    Different texts with one doc_id are documents of their own.
+    Different texts with one doc_id are documents of their own. Documents without a doc_id all stay.
     """
-    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    groups = materialize(near_duplicate_groups(rows, key="row"))
-    repeated = materialize(groups.where("row is not null").groupBy("row").count().where("count > 1").select("row"))
+    row = _free_name(docs)
+    rows = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = materialize(near_duplicate_groups(rows, key=row))
+    repeated = materialize(groups.where(F.col(row).isNotNull()).groupBy(row).count().where("count > 1").select(row))
     copied = groups.where("not kept").select("component_id").distinct()
-    members = groups.join(copied, "component_id").select("row", "component_id").distinct()
-    members = materialize(members.join(rows.select("row", "doc_id"), "row"))
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    rest = rows.join(sized(members.select("row").distinct().join(first, "row", "left_anti")), "row", "left_anti")
+    members = groups.join(copied, "component_id").select(row, "component_id").distinct()
+    members = materialize(members.join(rows.select(row, "doc_id"), row))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first")).select(f"first.{row}")
+    rest = rows.join(sized(members.select(row).distinct().join(first, row, "left_anti")), row, "left_anti")
     if repeated.isEmpty():
         return rest.select(docs.columns)
-    once = rest.join(sized(repeated), "row", "left_semi").select(docs.columns).dropDuplicates()
-    return rest.join(sized(repeated), "row", "left_anti").select(docs.columns).unionByName(once)
+    once = rest.join(sized(repeated), row, "left_semi").select(docs.columns).dropDuplicates()
+    return rest.join(sized(repeated), row, "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a window of any benchmark item."""
+    """Drop documents that contain a window of any benchmark item. Null and empty texts contain none."""
+    row = _free_name(docs)
     found = contamination(docs, read_table(spark, data_dir, "benchmark")).where("items is not null")
-    leaks = materialize(found.select("row").distinct())
-    row = document_row()
-    return docs.select("*", row).join(sized(leaks), "row", "left_anti").select(docs.columns)
+    leaks = materialize(found.select(F.col("row").alias(row)).distinct())
+    return docs.select("*", document_row().alias(row)).join(sized(leaks), row, "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
