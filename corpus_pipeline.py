@@ -21,8 +21,18 @@ from featurelab.session import checkpoint_dir, materialize
 from featurelab.sources.tables import read_table
 
 
+#: Rows that go to Python at once. Spark's default of 10,000 takes a lot of memory with long texts.
+BATCH_ROWS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set the session's batch size, which holds when the stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learnt from the labelled ones, rejects."""
+    _bound_batches(spark)
     model = fit_quality(labelled_texts(docs, read_table(spark, data_dir, "labels"), "quality"))
     return docs.where(quality_score(model, F.col("text")) >= 0.5)
 
@@ -40,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Different texts with one doc_id are documents of their own. Documents without a doc_id all stay.
     """
+    _bound_batches(spark)
     row = _free_name(docs)
     rows = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
     groups = materialize(near_duplicate_groups(rows, key=row))
@@ -65,6 +76,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count the characters again."""
+    _bound_batches(spark)
     masked = docs.withColumn("text", mask_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
