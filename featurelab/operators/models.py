@@ -10,10 +10,12 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, functions as F
 
 from featurelab.operators.evaluation import auc_gini
@@ -56,6 +58,17 @@ def positive_probability(pred: DataFrame, col: str = "probability", out: str = "
     return pred.withColumn(out, vector_to_array(F.col(col))[1])
 
 
+class ProbabilityArray(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Collect the positive class's probabilities of several models into one array."""
+
+    def __init__(self, inputCols=None, outputCol="scores"):
+        super().__init__()
+        self._set(inputCols=list(inputCols or []), outputCol=outputCol)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.getOutputCol(), F.array(*[vector_to_array(F.col(c))[1] for c in self.getInputCols()]))
+
+
 @dataclass(frozen=True)
 class Setting:
     family: str
@@ -84,21 +97,25 @@ def vector_size(df: DataFrame, col: str = "features") -> int:
     return len(df.select(col).first()[0])
 
 
-def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting], fold_col: str = "fold",
-                        label: str = "label", k: int = 5) -> DataFrame:
+def fold_vectors(df: DataFrame, prep: Estimator, fold_col: str = "fold", label: str = "label", k: int = 5) -> list[tuple[DataFrame, DataFrame]]:
+    """Training and validation vectors of each fold, cached. ``prep`` is fitted on the training rows alone."""
+    folds = []
+    for f in range(k):
+        train = df.where(F.col(fold_col) != f)
+        fitted = prep.fit(train)
+        folds.append(tuple(fitted.transform(part).select(label, "features").persist() for part in (train, df.where(F.col(fold_col) == f))))
+    return folds
+
+
+def cross_validated_auc(df: DataFrame, prep: Estimator, settings: list[Setting], fold_col: str = "fold",
+                        label: str = "label", k: int = 5, folds: list[tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
     """Mean and population std of per-fold ROC AUC for each setting.
 
-    For each fold the preprocessing pipeline is fitted on the other folds, the transformed
-    training and validation rows are cached, and every setting is fitted on the same training
-    rows, PARALLEL_FITS at a time. ``(family, param, mean_auc, std_auc)``.
+    Every setting is fitted on the same vectors of a fold (``folds``, or those that ``prep`` gives),
+    PARALLEL_FITS at a time. ``(family, param, mean_auc, std_auc)``.
     """
     results = {(s.family, s.param): [] for s in settings}
-    for f in range(k):
-        train = df.where(F.col(fold_col) != f)
-        valid = df.where(F.col(fold_col) == f)
-        pm = prep.fit(train)
-        tr = pm.transform(train).select(label, "features").persist()
-        va = pm.transform(valid).select(label, "features").persist()
+    for tr, va in folds or fold_vectors(df, prep, fold_col, label, k):
         n = tr.count()
         n_in = vector_size(tr)
 
@@ -112,8 +129,9 @@ def cross_validated_auc(df: DataFrame, prep: Pipeline, settings: list[Setting],
         with ThreadPoolExecutor(PARALLEL_FITS) as pool:
             for s, auc in zip(settings, pool.map(auc_of, settings), strict=True):
                 results[(s.family, s.param)].append(auc)
-        tr.unpersist()
-        va.unpersist()
+        if not folds:
+            tr.unpersist()
+            va.unpersist()
     rows = []
     for s in settings:
         vals = [v for v in results[(s.family, s.param)] if v is not None]
@@ -172,18 +190,11 @@ def fold_confusion(df: DataFrame, prep: Pipeline, estimator_for, fold_col: str =
                     sensitivity(tp, fn).alias("sensitivity"), specificity(tn, fp).alias("specificity"))
 
 
-def out_of_fold_scores(df: DataFrame, prep: Pipeline, setting: Setting, fold_col: str = "fold",
-                       label: str = "label", k: int = 5) -> DataFrame:
+def out_of_fold_scores(folds: list[tuple[DataFrame, DataFrame]], setting: Setting, label: str = "label") -> DataFrame:
     """``(fold, y, score)`` where every row is scored by a model that never saw it."""
     preds = None
-    for f in range(k):
-        train = df.where(F.col(fold_col) != f)
-        valid = df.where(F.col(fold_col) == f)
-        pm = prep.fit(train)
-        tr = pm.transform(train).select(label, "features").persist()
+    for f, (tr, va) in enumerate(folds):
         model = make_estimator(setting, tr.count(), vector_size(tr), label).fit(tr)
-        tr.unpersist()
-        p = positive_probability(model.transform(pm.transform(valid)))
-        p = p.select(F.lit(f).alias("fold"), F.col(label).cast("int").alias("y"), "score")
+        p = positive_probability(model.transform(va)).select(F.lit(f).alias("fold"), F.col(label).cast("int").alias("y"), "score")
         preds = p if preds is None else preds.unionByName(p)
     return preds

@@ -7,7 +7,7 @@ pairs so a pipeline fitted on training rows is applied unchanged to other rows.
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window, functions as F
@@ -153,40 +153,63 @@ class FillText(Transformer, _ColumnStage, DefaultParamsReadable, DefaultParamsWr
         return df.fillna(self.getOrDefault(self.value), subset=ins)
 
 
-class DropColumns(Transformer, _ColumnStage, DefaultParamsReadable, DefaultParamsWritable):
+class DropColumns(Model, _ColumnStage, DefaultParamsReadable, DefaultParamsWritable):
     """Drop the listed columns; unknown names are ignored and an empty list changes nothing."""
 
     def __init__(self, inputCols=None):
         super().__init__()
         self._set(inputCols=list(inputCols or []), outputCols=[])
 
+    def dropped(self) -> list[str]:
+        return self.getOrDefault(self.inputCols)
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        ins, _ = self._io()
-        return df.drop(*[c for c in ins if c in df.columns])
-
-
-def preprocess_pipeline(numeric: list[str], categorical: list[str], dropped: list[str] | None = None,
-                        exact_median: bool = True, features_col: str = "features") -> Pipeline:
-    """Leave deselected columns out; fill null categories with 'Missing', index by frequency
-    (unseen values take the last index, whose one-hot slot is the dropped one, so they
-    encode as all zeros); median-impute and
-    standardise numerics; assemble one vector, categoricals first."""
-    dropped = list(dropped or [])
-    cats = [c for c in categorical if c not in dropped]
-    nums = [c for c in numeric if c not in dropped]
-    # deselected columns are left out of the vector but kept on the rows for reporting
+        return df.drop(*self.dropped())
+
+
+class CountWords(Transformer, _ColumnStage, DefaultParamsReadable, DefaultParamsWritable):
+    """Turn each map of counts into words that stand for them.
+
+    A value counted n times gives its word 1 + log2(n) times, rounded down, so that counting words
+    yields a log-scaled count. An empty word in each row keeps a vocabulary from being empty.
+    """
+
+    def __init__(self, inputCols=None, outputCols=None):
+        super().__init__()
+        if inputCols is not None:
+            self._set(inputCols=inputCols, outputCols=outputCols)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        words = lambda counts: F.flatten(F.transform(F.map_entries(counts), lambda e: F.array_repeat(e["key"], F.length(F.bin(e["value"])))))
+        return df.withColumns({o: F.concat(F.array(F.lit("")), F.coalesce(words(F.col(i)), F.array().cast("array<string>")))
+                               for i, o in zip(*self._io(), strict=True)})
+
+
+def preprocess_pipeline(numeric: list[str], categorical: list[str], exact_median: bool = True,
+                        features_col: str = "features", counts: list[str] | None = None) -> Pipeline:
+    """Fill null categories with 'Missing' and index them by frequency (unseen values take the
+    last index, whose one-hot slot is the dropped one, so they encode as all zeros);
+    median-impute and standardise numerics; turn maps of counts (``counts``) into sparse vectors
+    with a slot per value; assemble one vector, categoricals first. Without any column the vector
+    holds a constant, so that a model predicts the share of its label."""
     stages = []
-    if cats:
-        stages += [FillText(cats, "Missing"),
-                   StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
+    if categorical:
+        stages += [FillText(categorical, "Missing"),
+                   StringIndexer(inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical],
                                  stringOrderType="frequencyDesc", handleInvalid="keep"),
-                   OneHotEncoder(inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__ohe" for c in cats],
+                   OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical], outputCols=[f"{c}__ohe" for c in categorical],
                                  dropLast=True)]
-    if nums:
-        stages += [MedianImputer([c for c in nums], [f"{c}__imp" for c in nums], approximate=not exact_median),
-                   Standardizer([f"{c}__imp" for c in nums], [f"{c}__std" for c in nums], ddof=0)]
-    stages.append(VectorAssembler(inputCols=[f"{c}__ohe" for c in cats] + [f"{c}__std" for c in nums],
-                                  outputCol=features_col, handleInvalid="keep"))
+    if numeric:
+        stages += [MedianImputer(numeric, [f"{c}__imp" for c in numeric], approximate=not exact_median),
+                   Standardizer([f"{c}__imp" for c in numeric], [f"{c}__std" for c in numeric], ddof=0)]
+    counts = list(counts or [])
+    if counts:
+        stages.append(CountWords(counts, [f"{c}__words" for c in counts]))
+        stages += [CountVectorizer(inputCol=f"{c}__words", outputCol=f"{c}__tf") for c in counts]
+    assembled = [f"{c}__ohe" for c in categorical] + [f"{c}__std" for c in numeric] + [f"{c}__tf" for c in counts]
+    if not assembled:
+        stages.append(SQLTransformer(statement="SELECT *, 0.0D AS constant__std FROM __THIS__"))
+    stages.append(VectorAssembler(inputCols=assembled or ["constant__std"], outputCol=features_col, handleInvalid="keep"))
     return Pipeline(stages=stages)
 
 
@@ -200,6 +223,6 @@ def feature_slot_names(df: DataFrame, features_col: str = "features") -> DataFra
     for a in sorted(attrs, key=lambda a: a["idx"]):
         name = a.get("name", f"slot_{a['idx']}")
         src = name.split("__")[0]
-        label = name.replace("__ohe_", "=").replace("__std", "")
+        label = name.replace("__ohe_", "=").replace("__tf_", "=").replace("__std", "")
         rows.append((int(a["idx"]), label, src))
     return df.sparkSession.createDataFrame(rows, "slot int, feature string, source_col string")

@@ -14,8 +14,16 @@ from featurelab.functions.stats import chi2_sf, normal_cdf, normal_ppf, student_
 from featurelab.session import materialize
 
 
-def _explode_rows(row_df: DataFrame, structs: list) -> DataFrame:
-    return row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+def _by_column(df: DataFrame, cols: list[str], aggs: list, keep: tuple = ()) -> DataFrame:
+    """Aggregates of the values ``v`` of each column: one row per column, also for an empty table.
+
+    Columns become rows first. One aggregate per column and statistic would make an expression
+    too long for Spark to compile, which slows wide tables down.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    found = df.select(*keep, F.explode(values).alias("cv")).select("*", "cv.*").groupBy("col_name").agg(*aggs)
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("col_name"))
+    return names.join(found, "col_name", "left")
 
 
 def welch_ttest(df: DataFrame, cols: list[str], label: str, g0=0, g1=1) -> DataFrame:
@@ -24,25 +32,16 @@ def welch_ttest(df: DataFrame, cols: list[str], label: str, g0=0, g1=1) -> DataF
     ``(col_name, n0, n1, t, dof, p)``; t, dof and p are null when a group has fewer than 2
     values or both variances are 0. Other labels and nulls are ignored.
     """
-    y = F.col(label)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        for g, gv in (("0", g0), ("1", g1)):
-            xi = F.when(y == gv, x)
-            aggs += [F.count(xi).alias(f"n{g}_{i}"), F.avg(xi).alias(f"m{g}_{i}"), F.var_samp(xi).alias(f"v{g}_{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(cols):
-        n0, n1 = F.col(f"n0_{i}"), F.col(f"n1_{i}")
-        m0, m1, v0, v1 = F.col(f"m0_{i}"), F.col(f"m1_{i}"), F.col(f"v0_{i}"), F.col(f"v1_{i}")
-        a, b = v0 / n0, v1 / n1
-        ok = (n0 >= 2) & (n1 >= 2) & ~((v0 == 0) & (v1 == 0))
-        t = F.when(ok, (m0 - m1) / F.sqrt(a + b))
-        dof = F.when(ok, (a + b) * (a + b) / (a * a / (n0 - 1) + b * b / (n1 - 1)))
-        structs.append(F.struct(F.lit(c).alias("col_name"), n0.cast("bigint").alias("n0"), n1.cast("bigint").alias("n1"),
-                                t.alias("t"), dof.alias("dof")))
-    out = _explode_rows(row, structs)
+    groups = [(n, F.when(F.col("y") == value, F.col("v"))) for n, value in (("0", g0), ("1", g1))]
+    aggs = [f(x).alias(f"{name}{n}") for n, x in groups for name, f in (("n", F.count), ("m", F.avg), ("v", F.var_samp))]
+    sums = _by_column(df, cols, aggs, (F.col(label).alias("y"),))
+    n0, n1, m0, m1, v0, v1 = (F.col(c) for c in ("n0", "n1", "m0", "m1", "v0", "v1"))
+    a, b = v0 / n0, v1 / n1
+    ok = (n0 >= 2) & (n1 >= 2) & ~((v0 == 0) & (v1 == 0))
+    dof = (a + b) * (a + b) / (a * a / (n0 - 1) + b * b / (n1 - 1))
+    count = lambda n: F.coalesce(n, F.lit(0)).cast("bigint")
+    out = sums.select("col_name", count(n0).alias("n0"), count(n1).alias("n1"),
+                      F.when(ok, (m0 - m1) / F.sqrt(a + b)).alias("t"), F.when(ok, dof).alias("dof"))
     return out.withColumn("p", student_t_two_sided(F.col("t"), F.col("dof")))
 
 
@@ -111,34 +110,6 @@ def chi2_code_scores(df: DataFrame, cols: list[str], label: str, null_text: str
         "p", F.when(F.col("stat").isNotNull(), chi2_sf(F.col("stat"), F.col("dof"))))
 
 
-def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair over rows where both are present.
-
-    ``(col_a, col_b, n, r)``: r null when n < 2 or either side is constant there. One pass
-    of pairwise-masked sums (``regr_*`` skip rows where either value is null).
-    """
-    aggs = []
-    idx = []
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(ya, xb).alias(f"n_{i}_{j}"), F.regr_sxy(ya, xb).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(ya, xb).alias(f"sxx_{i}_{j}"), F.regr_syy(ya, xb).alias(f"syy_{i}_{j}")]
-            idx.append((i, j))
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in idx:
-        n = F.col(f"n_{i}_{j}")
-        sxx, syy, sxy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                n.cast("bigint").alias("n"), r.alias("r")))
-        structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                n.cast("bigint").alias("n"), r.alias("r")))
-    return _explode_rows(row, structs)
-
-
 # Royston (1992, 1995) polynomial approximations for the Shapiro-Wilk W test, valid for 3..5000
 # observations: coefficients for the last two weights, and for the mean and log-sd of the
 # normalising transform of W (small n: 4..11, large n: 12 and more).
@@ -188,11 +159,9 @@ def shapiro_wilk(df: DataFrame, cols: list[str], piece: int = 1000) -> DataFrame
     values or for a constant column. ``extrapolated`` marks columns with more than SW_FITTED_TO
     values: their p comes from the same formula, outside the range it was fitted to.
     """
-    values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
-    row = df.agg(*[F.count(x).alias(f"n{k}") for k, x in enumerate(values)],
-                 *[F.var_pop(x).alias(f"v{k}") for k, x in enumerate(values)])
-    sizes = _explode_rows(row, [F.struct(F.lit(c).alias("col_name"), F.col(f"n{k}").alias("n"),
-                                         (F.col(f"v{k}") * F.col(f"n{k}")).alias("ssq")) for k, c in enumerate(cols)])
+    usable = F.when(~F.isnan("v"), F.col("v"))
+    sizes = _by_column(df, cols, [F.count(usable).alias("n"), (F.var_pop(usable) * F.count(usable)).alias("ssq")])
+    sizes = sizes.withColumn("n", F.coalesce("n", F.lit(0)))
     sizes = materialize(sizes)  # one row per column
     n, i, v = F.col("n").cast("double"), F.col("i"), F.col("v")
     score = lambda rank: normal_ppf((rank - 0.375) / (n + 0.25))

@@ -16,7 +16,8 @@ from featurelab.operators import models as M
 from featurelab.operators import preprocess as PP
 from featurelab.operators import splits as SP
 from featurelab.operators.cleaning import clean_cases
-from featurelab.operators.evaluation import auc_gini
+from featurelab.operators.evaluation import auc_gini, best_f1_threshold, metrics_by_group, threshold_sweep
+from featurelab.operators.selection import SelectedFeatures
 from featurelab.plans.cases import AMOUNTS, ENCODED
 from featurelab.session import materialize
 from featurelab.sources.tables import read_table
@@ -41,10 +42,14 @@ def split_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return c.where(F.col("side") == "train").drop("side"), c.where(F.col("side") == "test").drop("side")
 
 
-def prep(dropped=None, exact=False):
-    """Case preprocessing; model jobs use one-pass approximate medians for imputation (the
-    exact order statistics are kept for the jobs whose output is the imputed values)."""
-    return PP.preprocess_pipeline(NUMERIC_FEATURES, ENCODED, dropped, exact_median=exact)
+def prep():
+    """Preprocessing of all case columns; medians for imputation are approximate and take one pass."""
+    return PP.preprocess_pipeline(NUMERIC_FEATURES, ENCODED, exact_median=False)
+
+
+def selected_prep() -> SelectedFeatures:
+    """The same for the columns that the selectors keep."""
+    return SelectedFeatures(NUMERIC_FEATURES, ENCODED, LABEL)
 
 
 def _holdout(model, test: DataFrame, col="probability") -> DataFrame:
@@ -134,10 +139,10 @@ def linear_svc_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing views
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted preprocessing applied to every cleaned case: id, label and the feature vector."""
+    """Selection and preprocessing, fitted on training cases, applied to every cleaned case: id, label and feature vector."""
     train, _ = split_cases(spark, data_dir)
     rows = labelled_cases(spark, data_dir)
-    pm = prep(exact=True).fit(train)
+    pm = selected_prep().fit(train)
     return pm.transform(rows).select("cust_intrl_id", "flg_lavado", vector_to_array("features").alias("features"))
 
 
@@ -189,8 +194,14 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "family string, setting string, cv_auc double, chosen boolean, holdout_auc double")
 
 
-def _forest_importances(spark, train):
-    model = M.fit_pipeline(train, prep(), M.forest(CHOSEN_TREES, label=LABEL))
+def tuned_trees(train: DataFrame) -> int:
+    """Number of trees with the best cross-validated AUC."""
+    results = M.mark_best(M.cross_validated_auc(_with_folds(train), prep(), _settings(("forest",)), label=LABEL))
+    return int(results.where("best").first()["param"])
+
+
+def _forest_importances(train: DataFrame, trees: int) -> list[tuple[int, str, str, float]]:
+    model = M.fit_pipeline(train, prep(), M.forest(trees, label=LABEL))
     transformed = model.stages[0].transform(train.limit(1))
     names = PP.feature_slot_names(transformed).collect()
     imps = model.stages[-1].featureImportances.toArray()
@@ -198,17 +209,18 @@ def _forest_importances(spark, train):
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The k most important slots of the 50-tree forest, most important first (a top-k report)."""
+    """The k most important slots of the tuned forest, most important first (a top-k report)."""
     train, _ = split_cases(spark, data_dir)
-    slots = sorted(_forest_importances(spark, train), key=lambda t: (-t[3], t[1]))[:k]
+    slots = sorted(_forest_importances(train, tuned_trees(train)), key=lambda t: (-t[3], t[1]))[:k]
     rows = [(i + 1, name, src, imp) for i, (_, name, src, imp) in enumerate(slots)]
     return spark.createDataFrame(rows, "rnk int, feature string, source_col string, importance double")
 
 
 def refit_top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """Per-fold metrics of the forest restricted to the k most important slots of the full fit."""
+    """Per-fold metrics of the tuned forest restricted to the k most important slots of the full fit."""
     train, _ = split_cases(spark, data_dir)
-    slots = sorted(_forest_importances(spark, train), key=lambda t: (-t[3], t[1]))[:k]
+    trees = tuned_trees(train)
+    slots = sorted(_forest_importances(train, trees), key=lambda t: (-t[3], t[1]))[:k]
     wanted = {s[1] for s in slots}
 
     class _Slice:
@@ -220,43 +232,43 @@ def refit_top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
             return slicer.transform(df.withColumnRenamed("features", "features_all"))
 
     rows = _with_folds(labelled_cases(spark, data_dir))
-    return M.fold_confusion(rows, prep(), lambda n, d: M.forest(CHOSEN_TREES, label=LABEL), label=LABEL,
+    return M.fold_confusion(rows, prep(), lambda n, d: M.forest(trees, label=LABEL), label=LABEL,
                             extra_stage=_Slice())
 
 
+WORKFLOW_SETTINGS = [M.Setting("logistic", CHOSEN_C), M.Setting("forest", 30.0), M.Setting("network", 8.0)]
 
-def aml_risk_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: clean, split, select on training rows, preprocess, compare the logistic,
-    forest and network families by five-fold AUC, choose the F1-best threshold on
-    out-of-fold scores, refit on all training rows and report holdout metrics per
-    occupation segment (plus an ``ALL`` row).
 
-    ``(model, threshold, cd_ocupacion, n, tp, fp, fn, f1)``.
-    """
-    from featurelab.operators.evaluation import best_f1_threshold, metrics_by_group, threshold_sweep
-    from featurelab.operators.selection import select_features
+def risk_workflow(train: DataFrame, test: DataFrame, features: SelectedFeatures, segment: str, settings: list[M.Setting]) -> DataFrame:
+    """Select, preprocess, compare settings, choose a threshold, refit and judge on the test rows.
 
-    train, test = split_cases(spark, data_dir)
-    report = select_features(train, NUMERIC_FEATURES, ENCODED, "flg_lavado", normality_gate=False)
-    dropped = sorted({r[0] for r in report.where("dropped").select("col_name").collect()})
-    if len(dropped) >= len(NUMERIC_FEATURES) + len(ENCODED):
-        dropped = []
-    pipe = prep(dropped)
-    folds = _with_folds(train)
-    settings = [M.Setting("logistic", CHOSEN_C), M.Setting("forest", 30.0), M.Setting("network", 8.0)]
-    res = M.cross_validated_auc(folds, pipe, settings, label=LABEL).collect()
-    top = max(res, key=lambda r: (r["mean_auc"] if r["mean_auc"] is not None else -1.0, -r["param"]))
+    Each of five folds selects its own columns. The setting with the best mean AUC over the folds
+    wins, and the threshold with the best F1 comes from its out-of-fold scores, so neither rests on rows a model has seen.
+    ``(model, cv_auc, threshold, n_selected, <segment>, n, tp, fp, fn, f1)`` with a row per segment and one
+    called ``ALL``. n_selected is the number of columns that the final fit kept; if it is 0, the scores are the share
+    of positives.
+    """
+    folds = M.fold_vectors(_with_folds(train), features, label=LABEL)
+    results = M.cross_validated_auc(train, features, settings, label=LABEL, folds=folds).collect()
+    top = max(results, key=lambda r: (r["mean_auc"] if r["mean_auc"] is not None else -1.0, -r["param"]))
     setting = M.Setting(top["family"], top["param"])
-    oof = M.out_of_fold_scores(folds, pipe, setting, label=LABEL)
-    best = best_f1_threshold(threshold_sweep(oof, "y", "score")).first()
+    best = best_f1_threshold(threshold_sweep(M.out_of_fold_scores(folds, setting, LABEL), "y", "score")).first()
     threshold = float(best["threshold"]) if best else 0.5
-    pm = pipe.fit(train)
-    tr = pm.transform(train).select(LABEL, "features").persist()
-    model = M.make_estimator(setting, tr.count(), M.vector_size(tr), LABEL).fit(tr)
-    tr.unpersist()
-    scored = M.positive_probability(model.transform(pm.transform(test))).withColumn(
-        "predicted", (F.col("score") > threshold).cast("int")).withColumn("y", F.col("flg_lavado"))
-    seg = metrics_by_group(scored, F.col("cd_ocupacion"), "cd_ocupacion", "y", "predicted")
-    overall = metrics_by_group(scored, F.lit("ALL"), "cd_ocupacion", "y", "predicted")
-    return seg.unionByName(overall).select(F.lit(setting.describe()).alias("model"),
-                                           F.lit(threshold).alias("threshold"), "*")
+    for part in (part for fold in folds for part in fold):
+        part.unpersist()
+    fitted = features.fit(train)
+    n_selected = len(features.getOrDefault("numericCols") + features.getOrDefault("categoricalCols")) - len(fitted.stages[0].dropped())
+    vectors = fitted.transform(train).select(LABEL, "features").persist()
+    model = M.make_estimator(setting, vectors.count(), M.vector_size(vectors), LABEL).fit(vectors)
+    vectors.unpersist()
+    scored = M.positive_probability(model.transform(fitted.transform(test.withColumn("_segment", F.col(segment)))))
+    scored = scored.select("_segment", F.col(LABEL).cast("int").alias("y"), (F.col("score") > threshold).cast("int").alias("predicted"))
+    metrics = [metrics_by_group(scored, group, segment, "y", "predicted") for group in (F.col("_segment"), F.lit("ALL"))]
+    return metrics[0].unionByName(metrics[1]).select(F.lit(setting.describe()).alias("model"), F.lit(top["mean_auc"]).alias("cv_auc"),
+                                                     F.lit(threshold).alias("threshold"), F.lit(n_selected).alias("n_selected"), "*")
+
+
+def aml_risk_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole path from cleaned cases to holdout metrics per occupation, for the logistic, forest and network families."""
+    train, test = split_cases(spark, data_dir)
+    return risk_workflow(train, test, selected_prep(), "cd_ocupacion", WORKFLOW_SETTINGS)

@@ -15,6 +15,7 @@ from featurelab.operators import preprocess as PP
 from featurelab.operators import selection as S
 from featurelab.operators import splits as SP
 from featurelab.operators import statistics as ST
+from featurelab.operators.moments import correlation_pairs_wide
 from featurelab.operators.ordered import approx_medians, exact_medians, non_null_counts, values_at_ranks
 from featurelab.plans.loan import PRODUCT_BANDS
 from featurelab.session import output_dir
@@ -214,7 +215,7 @@ def null_ratio_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.correlation_table(read_table(spark, data_dir, "products"), PRODUCT_BANDS)
+    return correlation_pairs_wide(read_table(spark, data_dir, "products"), PRODUCT_BANDS)
 
 
 def correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,52 +188,14 @@ def card_spend_trailing_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.trailing_monthly_series(card, KEY, "mes_cotizacion", "mes_data", "rng_importe", months=12)
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str, max_values: int = 200) -> list[tuple[str, str, str]]:
-    """Learn the (column, value) pairs that become count columns, with safe, unique names.
-
-    The vocabulary is sized by category cardinality, not by rows; a column with more than
-    ``max_values`` distinct values is rejected rather than silently truncated.
-    """
-    import re
-
-    parts = None
-    for table, cols in HISTORY_CATEGORIES:
-        df = read_table(spark, data_dir, table)
-        for c in cols:
-            part = df.where(F.col(c).isNotNull()).select(F.lit(c).alias("col_name"), F.col(c).cast("string").alias("value"))
-            parts = part if parts is None else parts.unionByName(part)
-    distinct = parts.distinct()
-    # sizes first, so values are only brought back once every column is known to be small
-    for r in distinct.groupBy("col_name").count().collect():
-        if r["count"] > max_values:
-            raise ValueError(f"{r['col_name']} has more than {max_values} distinct values")
-    values = {}
-    for r in distinct.collect():
-        values.setdefault(r["col_name"], []).append(r["value"])
-    vocab = []
-    for c in [c for _, cols in HISTORY_CATEGORIES for c in cols]:
-        for v in sorted(values.get(c, [])):
-            vocab.append((c, v, f"{c}_{re.sub(r'[^0-9a-zA-Z]+', '_', v).strip('_') or 'blank'}_cnt"))
-    # Spark resolves column names case-insensitively, so 'PEN' and 'pen' must not share a name.
-    fixed, taken = [], set()
-    for c, v, n in vocab:
-        name, k = n, 1
-        while name.lower() in taken:
-            k += 1
-            name = f"{n[:-4]}_{k}_cnt"
-        taken.add(name.lower())
-        fixed.append((c, v, name))
-    return fixed
-
-
 def quote_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: one row per (client, quote month) with every point-in-time client feature.
 
     Columns: the deduplicated quote (request values, label, lote), the number of requests
     that month, the number of quote months so far, the latest profile and product snapshot
     at or before the month, mean/max/min of balance bands and card spend over all history up
-    to the month, cumulative counts of bank, credit status, currency and card type, and the
-    twelve trailing monthly card-spend sums delivered for that quote month.
+    to the month, a map of counts so far for each of bank, credit status, currency and card
+    type, and the twelve trailing monthly card-spend sums delivered for that quote month.
 
     All history features ride a single sweep keyed by client over pre-aggregated history.
     """
@@ -243,17 +205,15 @@ def quote_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     bal = dated_history(spark, data_dir, "balances")
     prods = dated_history(spark, data_dir, "products").select(
         "cod_cliente", "mes_data", *[F.col(c).cast("double").alias(c) for c in PRODUCT_BANDS])
-    vocab = category_vocabulary(spark, data_dir)
-    bal_vocab = [v for v in vocab if v[0] in ("cod_entidad", "st_credito")]
-    card_vocab = [v for v in vocab if v[0] in ("cd_divisa", "tp_tarjeta")]
     series = H.trailing_monthly_series(card, KEY, "mes_cotizacion", "mes_data", "rng_importe", months=12)
     features = [
         H.SpineRunningCount(out="num_sols"),
         H.AsOf(typed_demographics(spark, data_dir), "mes_cotizacion", DEMOGRAPHIC_CODES, name="demo"),
         H.AsOf(prods, "mes_data", PRODUCT_BANDS, name="prod", match_col="snap_month"),
-        H.RunningStats(bal, "mes_data", BALANCE_BANDS, name="bal", vocabulary=bal_vocab),
-        H.RunningStats(card, "mes_data", ["rng_importe"], name="card", count_name="n_card_hist",
-                       vocabulary=card_vocab),
+        H.RunningStats(bal, "mes_data", BALANCE_BANDS, name="bal"),
+        H.RunningStats(card, "mes_data", ["rng_importe"], name="card", count_name="n_card_hist"),
+        *(H.RunningCounts({"balances": bal, "card_spend": card}[table], "mes_data", cols, name=f"{table}_counts")
+          for table, cols in HISTORY_CATEGORIES),
         H.SameDateRow(series, "mes_cotizacion", [f"m{k:02d}" for k in range(1, 13)], name="series"),
     ]
     out = H.point_in_time(spine, KEY, "mes_cotizacion", features)

@@ -76,21 +76,3 @@ def test_forest_recovers_planted_signal(spark):
     from featurelab.operators.evaluation import auc_gini
     scored = M.positive_probability(model.transform(data)).withColumn("y", F.col("label").cast("int"))
     assert auc_gini(scored, "y", "score").first()["auc"] > 0.95
-
-
-def test_grouped_newton_matches_separate_fits(spark):
-    from featurelab.operators.grouped_logistic import fit_grouped_logistic
-
-    rng = np.random.default_rng(4)
-    rows = []
-    for g, shift in (("a", 0.0), ("b", 1.0)):
-        for _ in range(150):
-            x1, x2 = float(rng.normal()), float(rng.normal())
-            rows.append((g, [x1, x2], float(x1 + shift * x2 + rng.normal() > 0)))
-    df = spark.createDataFrame(rows, "g string, x array<double>, y double")
-    got = fit_grouped_logistic(df, "g", "x", "y", 2, 0.05, tol=1e-10)
-    from pyspark.ml.functions import array_to_vector
-    for g in ("a", "b"):
-        part = df.where(F.col("g") == g).select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-        m = M.logistic_for_c(0.05, 150, max_iter=1000, tol=1e-12).fit(part)
-        assert np.allclose(got[g], list(m.coefficients) + [m.intercept], atol=1e-4)

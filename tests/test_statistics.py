@@ -42,18 +42,15 @@ def test_greedy_pruning_example():
     assert greedy_correlation_drop(pairs, ["a", "b", "c"], 0.9) == [("b", "a", 0.95)]
 
 
-def test_wide_correlation_matches_pairwise_aggregates(spark):
+def test_correlations_match_pandas(spark):
     rows = [(float(i), float(i * 2 + (i % 3)), None if i % 5 == 0 else float(-i), 7.0) for i in range(60)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    cols = ["a", "b", "c", "d"]
-    w = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in correlation_pairs_wide(df, cols).collect()}
-    p = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in ST.correlation_pairs(df, cols).collect()}
-    assert w.keys() == p.keys()
-    for k in w:
-        assert w[k][0] == p[k][0]
-        assert (w[k][1] is None) == (p[k][1] is None)
-        if w[k][1] is not None:
-            assert math.isclose(w[k][1], p[k][1], abs_tol=1e-12)
+    found = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in correlation_pairs_wide(df, df.columns).collect()}
+    expected = df.toPandas().corr()
+    assert found.keys() == {(a, b) for a in df.columns for b in df.columns if a != b}
+    for (a, b), (n, r) in found.items():
+        assert n == (48 if "c" in (a, b) else 60)
+        assert r is None if "d" in (a, b) else math.isclose(r, expected[a][b], abs_tol=1e-12)
 
 
 def test_shapiro_wilk_separates_normal_from_skewed(spark):
