@@ -7,28 +7,31 @@ Score of two normalised texts a, b (0..100):
 * when the longer text is at least 1.5 times the shorter, the best ``sim`` of the shorter
   against every equal-length window of the longer, times 0.9;
 
-and the score is the rounded maximum. Instead of scoring every pair, candidates are
-generated so that every pair able to reach the threshold is among them:
+and the score is the rounded maximum. Equal texts are matched once, and only pairs that can
+reach the threshold are scored:
 
-* the full and token-sorted terms need ``|len a - len b| <= lev <= f * (len a + len b)``,
-  so both lengths fall in the same or adjacent logarithmic length bands (an equi-join);
-* the window term needs the shorter text to match a window of the longer with at most
-  ``k`` edits; split into ``k + 1`` disjoint q-grams, one of them survives unedited and is a
-  substring of the longer text (an equi-join on q-grams, pigeonhole).
+* the full and token-sorted terms allow some number k of edits. Of k + 1 pieces of one text,
+  one survives in the other, moved by at most k characters (an equi-join on pieces, with a
+  bound on their distance), and each text lacks at most k letters of the other;
+* the window term needs the shorter text to match a window of the longer with at most k edits,
+  so one of its k + 1 pieces occurs anywhere in the longer text.
 
 Edit distances use Spark's bounded ``levenshtein``, which stops once the bound is exceeded.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from featurelab.functions.text import normalize_text
+from featurelab.session import materialize
 
-Q_MAX = 4
+#: Pieces are cut to this length before they are looked up.
+PIECE_CHARS = 8
 WINDOW_RATIO = 1.5
+#: Occurrences of a letter that its text's letter bits tell apart.
+LEVELS = 4
 
 
 def normalized(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,48 +45,71 @@ def _full_edits(total: Column, threshold: int) -> Column:
     return F.floor(total * (201 - 2 * threshold) / 200).cast("int")
 
 
+def _sorted_edits(total: Column, threshold: int) -> Column:
+    """The same between the texts with sorted tokens, whose score is at most 95; negative if that is too low."""
+    return F.floor(total * (191 - 2 * threshold) / 190).cast("int")
+
+
 def _window_edits(short: Column, threshold: int) -> Column:
     """The same for the shorter text inside a longer one, whose score is at most 90."""
     return F.floor(short * max(0, 181 - 2 * threshold) / 90).cast("int")
 
 
-def band_candidates(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
-    f = (201 - 2 * threshold) / 200
-    ratio = (1 + f) / (1 - f)
-    width = math.log(max(ratio, 1.0001)) + 1e-9
-    band = F.floor(F.log(F.col("n")) / F.lit(width)).cast("bigint")
-    lb = left.select(F.col("id").alias("lid"), F.explode(F.array(band - 1, band, band + 1)).alias("band"))
-    rb = right.select(F.col("id").alias("rid"), band.alias("band"))
-    return lb.join(rb, "band").select("lid", "rid")
+def _pieces(df: DataFrame, edits: Column) -> DataFrame:
+    """``(t, n, at, piece)``: edits + 1 disjoint pieces of each text, of about equal length."""
+    count = F.least(edits + 1, F.col("n"))
+    parts = df.select("*", count.alias("c"), F.explode(F.sequence(F.lit(0), count - 1)).alias("i"))
+    start, end = (F.floor((F.col("i") + k) * F.col("n") / F.col("c")).cast("int") for k in (0, 1))
+    return parts.select(*df.columns, start.alias("at"), F.substring("t", start + 1, F.least(end - start, F.lit(PIECE_CHARS))).alias("piece"))
+
+
+def _substrings(df: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(t, n, at, piece)`` for every substring of the given lengths."""
+    cut = df.select("*", F.explode(F.array(*[F.lit(q) for q in lengths]).cast("array<int>")).alias("q")).where("n >= q")
+    return cut.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("q"))).alias("at")).select(
+        *df.columns, "at", F.substring("t", F.col("at") + 1, F.col("q")).alias("piece"))
+
+
+def with_letters(df: DataFrame) -> DataFrame:
+    """Add a bitmap ``letters_i`` of the letters that occur more than i times in each text, for a few i.
+
+    An edit takes at most one letter away and adds one, so it clears at most one bit and sets one.
+    Letters share a bit if need be, which only weakens the bound.
+    """
+    letters = F.array_sort(F.transform(F.split("t", ""), lambda c: F.ascii(c) % 63))
+    bits = lambda i: F.aggregate(F.sequence(F.lit(i), F.col("n") - 1), F.lit(0).cast("bigint"), lambda all_, k: F.when(
+        F.get("_l", k) == F.get("_l", k - i), all_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.get("_l", k)))).otherwise(all_))
+    known = df.withColumn("_l", letters)
+    return known.select(*df.columns, *[F.when(F.col("n") > i, bits(i)).otherwise(F.lit(0).cast("bigint")).alias(f"letters_{i}") for i in range(LEVELS)])
 
 
-def gram_rows(df: DataFrame, q_max: int = Q_MAX) -> DataFrame:
-    """``(id, q, gram)`` for every substring of length 1..q_max (distinct per id)."""
-    g = df.select("id", "t", "n", F.explode(F.sequence(F.lit(1), F.lit(q_max))).alias("q")).where(F.col("n") >= F.col("q"))
-    g = g.select("id", "q", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("q"))).alias("pos"), "t")
-    return g.select("id", "q", F.substring(F.col("t"), F.col("pos") + 1, F.col("q")).alias("gram")).distinct()
+def _letters_lost(a: str, b: str) -> Column:
+    """A lower bound of the edits from a to b: the letters that b lacks."""
+    lost = [F.bit_count(F.col(f"letters_{i}_{a}").bitwiseAND(F.bitwise_not(f"letters_{i}_{b}"))) for i in range(LEVELS)]
+    return sum(lost[1:], lost[0])
 
 
-def anchor_rows(df: DataFrame, threshold: int, q_max: int = Q_MAX) -> DataFrame:
-    """``(id, q, gram)``: k + 1 disjoint q-grams of each text, k the edits the window term allows."""
-    k = _window_edits(F.col("n"), threshold)
-    q = F.least(F.lit(q_max), F.floor(F.col("n") / (k + 1)).cast("int"))
-    a = df.select("id", "t", k.alias("k"), q.alias("q")).where(F.col("q") >= 1)
-    a = a.select("id", "t", "q", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("j"))
-    return a.select("id", "q", F.substring(F.col("t"), F.col("j") * F.col("q") + 1, F.col("q")).alias("gram")).distinct()
+def _meet(whole: DataFrame, cut: DataFrame, near) -> DataFrame:
+    """``(a, b)``: texts of ``whole`` that hold a piece of ``cut``'s texts, if ``near`` allows it."""
+    lengths = sorted(r[0] for r in cut.select(F.length("piece")).distinct().collect())  # PIECE_CHARS at most
+    a, b = (df.select("piece", *[F.col(c).alias(x if c == "t" else f"{c}_{x}") for c in df.columns if c != "piece"])
+            for x, df in (("a", _substrings(whole, lengths)), ("b", cut)))
+    return a.join(b, "piece").where(near).select("a", "b").distinct()
 
 
-def containment_candidates(short: DataFrame, long: DataFrame, threshold: int, short_is_left: bool) -> DataFrame:
-    """Pairs where the longer text (>= 1.5x) contains one of the shorter text's anchors."""
-    anchors = anchor_rows(short, threshold)
-    grams = gram_rows(long)
-    pairs = anchors.withColumnRenamed("id", "sid").join(grams.withColumnRenamed("id", "gid"), ["q", "gram"])
-    pairs = pairs.select("sid", "gid").distinct()
-    sn = short.select(F.col("id").alias("sid"), F.col("n").alias("sn"))
-    ln = long.select(F.col("id").alias("gid"), F.col("n").alias("gn"))
-    pairs = pairs.join(sn, "sid").join(ln, "gid").where(F.col("gn") >= WINDOW_RATIO * F.col("sn"))
-    return pairs.select(F.col("sid").alias("lid"), F.col("gid").alias("rid")) if short_is_left else \
-        pairs.select(F.col("gid").alias("lid"), F.col("sid").alias("rid"))
+def alike_candidates(left: DataFrame, right: DataFrame, threshold: int, edits) -> DataFrame:
+    """Pairs (a, b) of texts that ``edits`` of their joint length may turn into each other."""
+    k = edits(F.col("n_a") + F.col("n_b"), threshold)
+    longest = F.col("n") * 2 + 2 * edits(F.col("n") * 2, threshold) + 2  # joint length with the longest text in reach, generously
+    near = (F.abs(F.col("at_a") - F.col("at_b")) <= k) & (F.abs(F.col("n_a") - F.col("n_b")) <= k)
+    return _meet(left, _pieces(right, edits(longest, threshold)), near & (_letters_lost("a", "b") <= k) & (_letters_lost("b", "a") <= k))
+
+
+def containment_candidates(long: DataFrame, short: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) where a is at least WINDOW_RATIO times as long as b and may hold it."""
+    k = _window_edits(F.col("n_b"), threshold)
+    near = (F.col("n_a") >= WINDOW_RATIO * F.col("n_b")) & (_letters_lost("b", "a") <= k) & ((k > 0) | F.contains("a", "b"))
+    return _meet(long, _pieces(short, _window_edits(F.col("n"), threshold)), near)
 
 
 def sorted_tokens(t: Column) -> Column:
@@ -121,27 +147,35 @@ def fuzzy_top_k(left: DataFrame, left_id: str, left_text: str, right: DataFrame,
     """
     if threshold < 50:
         raise ValueError("fuzzy matching below a score of 50 matches unrelated texts")
-    L = normalized(left, left_id, left_text)
-    R = normalized(right, right_id, right_text)
-    cands = (band_candidates(L, R, threshold)
-             .unionByName(containment_candidates(R, L, threshold, short_is_left=False))
-             .unionByName(containment_candidates(L, R, threshold, short_is_left=True))
-             .distinct())
-    pairs = (cands.join(L.select(F.col("id").alias("lid"), F.col("t").alias("lt")), "lid")
-             .join(R.select(F.col("id").alias("rid"), F.col("t").alias("rt")), "rid"))
-    scored = pairs.select("lid", "rid", match_score(F.col("lt"), F.col("rt"), threshold).alias("score"))
-    scored = scored.where(F.col("score") >= threshold)
-    w = Window.partitionBy("lid").orderBy(F.col("score").desc(), F.col("rid").asc())
-    top = scored.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= limit)
-    return top.select(F.col("lid").alias(left_id), F.col("rnk").cast("int"), F.col("rid").alias(right_id), "score")
-
-
-def trigram_sets(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, grams)``: distinct 3-character substrings of the normalised text (none below 3)."""
-    n = normalized(df, id_col, text_col)
-    grams = F.when(F.col("n") >= 3, F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n") - 3),
-                                                                 lambda i: F.substring(F.col("t"), i + 1, 3))))
-    return n.select("id", F.coalesce(grams, F.array().cast("array<string>")).alias("grams")).where(F.size("grams") > 0)
+    L = materialize(normalized(left, left_id, left_text))
+    R = materialize(normalized(right, right_id, right_text))
+    scored = candidate_pairs(L, R, threshold).withColumn("score", match_score(F.col("a"), F.col("b"), threshold)).where(F.col("score") >= threshold)
+    # Of the right rows only the first few of a text can be among the best, so equal ones don't multiply.
+    rows = R.groupBy("t").agg(F.slice(F.array_sort(F.collect_set("id")), 1, limit).alias("ids"))
+    best = scored.join(rows, F.col("b") == F.col("t")).select("a", "score", F.explode("ids").alias("rid"))
+    w = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("rid").asc())
+    top = best.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= limit)
+    return L.join(top, F.col("a") == F.col("t")).select(F.col("id").alias(left_id), F.col("rnk").cast("int"), F.col("rid").alias(right_id), "score")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
+    """``(a, b)``: distinct normalised texts of both sides that may score at least ``threshold``."""
+    a, b = (materialize(with_letters(df.select("t", "n").distinct())) for df in (left, right))
+    by_token = lambda df: df.withColumn("t", sorted_tokens(F.col("t"))).distinct()
+    pairs = alike_candidates(a, b, threshold, _full_edits)
+    if 2 * threshold < 191:
+        ordered = alike_candidates(by_token(a), by_token(b), threshold, _sorted_edits)
+        names = [df.select(F.col("t").alias(x), sorted_tokens(F.col("t")).alias(f"sorted_{x}")) for x, df in (("a", a), ("b", b))]
+        ordered = ordered.select(F.col("a").alias("sorted_a"), F.col("b").alias("sorted_b")).join(names[0], "sorted_a").join(names[1], "sorted_b")
+        pairs = pairs.unionByName(ordered.select("a", "b"))
+    inside = containment_candidates(b, a, threshold).select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.unionByName(containment_candidates(a, b, threshold)).unionByName(inside).distinct()
+
+
+def with_trigrams(texts: DataFrame) -> DataFrame:
+    """Add ``grams``, the distinct 3-character substrings of ``t``; texts shorter than that go."""
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length("t") - 3), lambda i: F.substring(F.col("t"), i + 1, 3)))
+    return texts.where(F.length("t") >= 3).withColumn("grams", grams)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -149,58 +183,35 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def minhash_join(left: DataFrame, left_id: str, left_text: str, right: DataFrame, right_id: str, right_text: str,
-                 min_jaccard: float = 0.6, tables: int = 8, seed: int = 42, features: int = 1 << 22) -> DataFrame:
-    """Approximate Jaccard similarity join on character-trigram sets with MinHash LSH.
-
-    LSH proposes candidate pairs (each table one hash; a pair with similarity J is proposed
-    with probability 1 - (1 - J)^tables); every proposed pair is then checked with the exact
-    set Jaccard, so all output pairs are true pairs. ``(left_id, right_id, jaccard)``.
-    """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    from featurelab.session import materialize
-
-    # Written out first: the hashing and min-hash functions must only ever see non-empty sets.
-    tf = HashingTF(inputCol="grams", outputCol="vec", numFeatures=features, binary=True)
-    lv = materialize(tf.transform(trigram_sets(left, left_id, left_text)))
-    rv = materialize(tf.transform(trigram_sets(right, right_id, right_text)))
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=seed).fit(lv)
-    j = lsh.approxSimilarityJoin(lv, rv, 1.0 - min_jaccard + 0.05, distCol="hash_dist")
-    out = j.select(F.col("datasetA.id").alias(left_id), F.col("datasetB.id").alias(right_id),
-                   jaccard(F.col("datasetA.grams"), F.col("datasetB.grams")).alias("jaccard"))
-    return out.where(F.col("jaccard") >= min_jaccard).dropDuplicates([left_id, right_id])
-
-
 def banded_minhash_join(left: DataFrame, left_id: str, left_text: str, right: DataFrame, right_id: str,
                         right_text: str, min_jaccard: float = 0.6, bands: int = 20, rows: int = 3,
                         seed: int = 42) -> DataFrame:
     """Approximate Jaccard similarity join on character-trigram sets by banded MinHash.
 
-    Each text gets ``bands * rows`` min-hashes (the minimum over its trigrams of a seeded
-    64-bit hash); a band is the hash of ``rows`` consecutive min-hashes, and two texts become
-    candidates when any band matches (an equi-join on (band, value)). A pair with similarity
-    J is proposed with probability ``1 - (1 - J**rows)**bands`` (0.99 at J = 0.6 for 20 x 3),
+    Each distinct text gets ``bands * rows`` min-hashes. A trigram is hashed once; its other hashes
+    are that one with different bits flipped. A band is the hash of ``rows`` consecutive min-hashes, and two
+    texts become candidates when any band matches (an equi-join on (band, value)). A pair with
+    similarity J is proposed with probability ``1 - (1 - J**rows)**bands`` (0.99 at J = 0.6 for 20 x 3),
     while unrelated texts sharing one common trigram rarely collide on a whole band. Every
     candidate is checked with the exact set Jaccard, so all output pairs are true pairs.
     ``(left_id, right_id, jaccard)``.
     """
-    def signatures(df, id_col, text_col):
-        sets = trigram_sets(df, id_col, text_col)
-        def seeded(k):
-            return lambda g: F.xxhash64(F.lit(seed + k), g)
-
-        mins = [F.array_min(F.transform("grams", seeded(k))) for k in range(bands * rows)]
-        keys = [F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)]
-        return sets.select("id", "grams", F.posexplode(F.array(*keys)).alias("band", "key"))
-
-    ls = signatures(left, left_id, left_text)
-    rs = signatures(right, right_id, right_text)
-    cands = (ls.select(F.col("id").alias("lid"), "band", "key")
-             .join(rs.select(F.col("id").alias("rid"), "band", "key"), ["band", "key"])
-             .select("lid", "rid").distinct())
-    lg = trigram_sets(left, left_id, left_text).select(F.col("id").alias("lid"), F.col("grams").alias("lg"))
-    rg = trigram_sets(right, right_id, right_text).select(F.col("id").alias("rid"), F.col("grams").alias("rg"))
-    out = cands.join(lg, "lid").join(rg, "rid").select(
-        F.col("lid").alias(left_id), F.col("rid").alias(right_id), jaccard(F.col("lg"), F.col("rg")).alias("jaccard"))
-    return out.where(F.col("jaccard") >= min_jaccard)
+    flips = [int(v) for v in np.random.default_rng(seed).integers(-(1 << 63), (1 << 63) - 1, bands * rows)]
+
+    def prepare(df, id_col, text_col):
+        known = materialize(normalized(df, id_col, text_col).select("id", "t"))
+        return known, materialize(with_trigrams(known.select("t").distinct()))
+
+    def banded(sets, name):
+        hashed = sets.select("t", F.transform("grams", lambda g: F.xxhash64(g)).alias("h"))
+        flipped = lambda flip: F.array_min(F.transform("h", lambda h: h.bitwiseXOR(F.lit(flip).cast("bigint"))))
+        keys = [F.xxhash64(F.lit(b), *[flipped(f) for f in flips[b * rows:(b + 1) * rows]]) for b in range(bands)]
+        return hashed.select(F.col("t").alias(name), F.explode(F.array(*keys)).alias("key"))
+
+    (left_rows, left_sets), (right_rows, right_sets) = prepare(left, left_id, left_text), prepare(right, right_id, right_text)
+    met = banded(left_sets, "a").join(banded(right_sets, "b"), "key").select("a", "b").distinct()
+    side = lambda sets, name: sets.select(F.col("t").alias(name), F.col("grams").alias(f"grams_{name}"))
+    alike = met.join(side(left_sets, "a"), "a").join(side(right_sets, "b"), "b").select("a", "b", jaccard(F.col("grams_a"), F.col("grams_b")).alias("jaccard"))
+    alike = alike.where(F.col("jaccard") >= min_jaccard)
+    return alike.join(left_rows.select(F.col("id").alias(left_id), F.col("t").alias("a")), "a").join(
+        right_rows.select(F.col("id").alias(right_id), F.col("t").alias("b")), "b").select(left_id, right_id, "jaccard")

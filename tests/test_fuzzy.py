@@ -1,7 +1,9 @@
 from pyspark.sql import Window, functions as F
 
-from featurelab.operators.fuzzy import (banded_minhash_join, fuzzy_top_k, jaccard, match_score, minhash_join,
-                                       normalized, trigram_sets)
+from featurelab.operators.fuzzy import (banded_minhash_join, candidate_pairs, fuzzy_top_k, jaccard, match_score, normalized,
+                                       with_trigrams)
+from featurelab.plans import activities
+
 
 def _frames(spark, left, right):
     l = spark.createDataFrame(list(enumerate(left)), "lid long, t string")
@@ -42,15 +44,28 @@ def test_candidates_lose_nothing_against_all_pairs(spark):
         assert got == _brute(spark, l, r, threshold, 2)
 
 
-def test_minhash_outputs_only_true_pairs_and_most_of_them(spark):
-    left = ["venta de autos usados", "venta de autos", "cultivo de arroz", "ab", "importacion de cafe"]
-    right = ["venta de autos usado", "venta autos", "cultivo de arroz", "importacion de cafe tostado"]
-    l, r = _frames(spark, left, right)
-    a, b = trigram_sets(l, "lid", "t").alias("a"), trigram_sets(r, "rid", "t").alias("b")
-    true = {(x["i"], x["j"]) for x in a.crossJoin(b).select(F.col("a.id").alias("i"), F.col("b.id").alias("j"),
+def test_minhash_outputs_only_true_pairs_and_most_of_them(spark, small_dir):
+    mentions, catalog = activities._inputs(spark, small_dir)
+    a, b = (with_trigrams(normalized(df, *cols)).alias(x) for x, df, cols in (("a", mentions, ("mention_id", "texto")), ("b", catalog, ("cd_act_giro", "des_giro"))))
+    true = {(x["i"], x["j"]): x["s"] for x in a.crossJoin(b).select(F.col("a.id").alias("i"), F.col("b.id").alias("j"),
             jaccard(F.col("a.grams"), F.col("b.grams")).alias("s")).where("s >= 0.6").collect()}
-    for join in (minhash_join, banded_minhash_join):
-        got = {(x["lid"], x["rid"]): x["jaccard"] for x in join(l, "lid", "t", r, "rid", "t", 0.6).collect()}
-        assert set(got) <= true and len(set(got)) >= 0.9 * len(true)
-        assert all(v >= 0.6 for v in got.values())
-        assert len(got) == len(set(got))
+    rows = activities.activity_minhash_match(spark, small_dir).collect()
+    got = {(r["mention_id"], r["cd_act_giro"]): r["jaccard"] for r in rows}
+    assert len(rows) == len(got) >= 0.9 * len(true) > 0 and got.items() <= true.items()
+
+
+def test_match_list_joins_the_best_descriptions(spark, small_dir):
+    matches = {}
+    for r in sorted(activities.activity_fuzzy_match(spark, small_dir).collect(), key=lambda r: r["rnk"]):
+        matches.setdefault(r["mention_id"], []).append(r["des_giro"])
+    found = activities.activity_match_list(spark, small_dir).collect()
+    assert len(found) == activities._inputs(spark, small_dir)[0].count() and matches
+    assert all(r["matches"] == ", ".join(matches.get(r["mention_id"], [])) for r in found)
+
+
+def test_few_pairs_are_scored_and_copies_once(spark, small_dir):
+    mentions, catalog = activities._inputs(spark, small_dir)
+    left, right = normalized(mentions, "mention_id", "texto"), normalized(catalog, "cd_act_giro", "des_giro")
+    pairs = candidate_pairs(left, right, 90).count()
+    assert pairs < 0.05 * left.select("t").distinct().count() * right.count()
+    assert candidate_pairs(left.unionByName(left), right, 90).count() == pairs
