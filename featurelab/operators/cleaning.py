@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from featurelab.session import materialize
+
+#: Largest table of frequent values that is sent to every task.
+BROADCAST_BYTES = 32 << 20
+#: Parts that the rows of one value are dealt to when both sides of a join are shuffled.
+SALTS = 64
+
 
 def nullify_out_of_range(df: DataFrame, col: str, lo: float = 0, hi: float = 100) -> DataFrame:
     """Values below ``lo`` or at/above ``hi`` become null; the row stays."""
@@ -29,14 +36,19 @@ def rare_category_map(df: DataFrame, col: str, min_count: int = 1000, other: str
 def collapse_rare_categories(df: DataFrame, col: str, min_count: int = 1000, other: str = "Otros") -> DataFrame:
     """Replace rare values by ``other``; null stays null.
 
-    The value map has one row per distinct value, so joining it back is a join against a
-    small side; adaptive execution broadcasts it once its real size is known. A skewed
-    value never becomes a hot partition because the counts come from a partial aggregation.
+    Only the frequent values are joined back. They are counted and measured first: up to
+    BROADCAST_BYTES they go to every task and the rows stay where they are. Beyond that both sides are
+    shuffled, each value's rows over SALTS parts, so that no value is one task's work.
     """
-    m = rare_category_map(df, col, min_count, other).select(F.col(col).alias("_v"), "mapped_to")
-    joined = df.join(m, df[col].eqNullSafe(m["_v"]), "left")
-    return joined.withColumn(col, F.when(F.col(col).isNull(), F.lit(None).cast("string"))
-                             .otherwise(F.col("mapped_to"))).drop("_v", "mapped_to")
+    frequent = materialize(category_counts(df, col).where(F.col("cnt") >= min_count).select(F.col(col).alias("_v")))
+    size = frequent.agg(F.sum(F.octet_length(F.col("_v").cast("string")) + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = df.join(F.broadcast(frequent), df[col] == F.col("_v"), "left")
+    else:
+        salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+        copies = frequent.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = salted.join(copies, (salted[col] == F.col("_v")) & (F.col("_salt") == F.col("_s")), "left").drop("_salt", "_s")
+    return joined.withColumn(col, F.when(F.col(col).isNotNull(), F.coalesce("_v", F.lit(other)))).drop("_v")
 
 
 def fill_constant(df: DataFrame, cols: list[str], value: str = "Missing") -> DataFrame:
