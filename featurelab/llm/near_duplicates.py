@@ -147,7 +147,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     usable = signed.where("n_shingles > 0 and id is not null")
     # Texts with the same shingles form one class, named by its smallest key.
     same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "parity")]
-    classes = materialize(usable.groupBy("identity").agg(F.min("id").alias("id"), F.max("id").alias("last"), *same))
+    classes = materialize(usable.groupBy("identity").agg(F.min("id").alias("id"), *same))
 
     keys = classes.select("id", "signature").mapInArrow(_look_ups, "key long, id long")
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
@@ -170,10 +170,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     apart = x.join(y, alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     links = links.unionByName(confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent))
 
-    copies = signed.where("n_shingles > 0").join(classes.where("id < last").select("identity", F.col("id").alias("class")), "identity").where("id > class")
-    groups = connected_components(links.unionByName(copies.select(F.col("class").alias("a"), F.col("id").alias("b"))))
-    component = F.coalesce("component", "id")
-    return signed.join(groups, F.col("id") == F.col("node"), "left").select(
+    # Copies follow their class, so only classes go through the search for components.
+    groups = connected_components(links)
+    known = classes.join(groups, F.col("id") == F.col("node"), "left").select("identity", F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return signed.join(known, "identity", "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
