@@ -168,11 +168,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     alike = (x["key"] == y["key"]) & (F.col("component_x") < F.col("component_y")) & _may_be_alike(percent)
     alike &= F.get(F.array_intersect("keys_x", "keys_y"), F.lit(0)) == x["key"]
     apart = x.join(y, alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
-    links = links.unionByName(confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent))
-
-    # Copies follow their class, so only classes go through the search for components.
-    groups = connected_components(links)
-    known = classes.join(groups, F.col("id") == F.col("node"), "left").select("identity", F.coalesce("component", "id").alias("component"))
+    further = confirmed_links(texts, materialize(apart.join(first, ["a", "b"], "left_anti")), percent)
+
+    # Those links count once between two groups, however many texts of a group they join.
+    member = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
+    ends = [F.coalesce(f"group_{name}", name).alias(name) for name in "ab"]
+    merged = connected_components(further.join(member("a"), "a", "left").join(member("b"), "b", "left").select(*ends).where("a != b").distinct())
+    # Copies follow their class.
+    known = classes.join(groups, F.col("id") == F.col("node"), "left").select("identity", F.coalesce("component", "id").alias("group"))
+    known = known.join(merged, F.col("group") == F.col("node"), "left").select("identity", F.coalesce("component", "group").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return signed.join(known, "identity", "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
