@@ -1,9 +1,9 @@
 """Find personal data in whole texts, also where it is disguised.
 
 Plain e-mail addresses, IP addresses, payment cards and phone numbers are found in the
-text as it stands. Disguised ones (look-alike letters, spelled-out digits, "name at host
-dot com") are found in a normalised copy. The copy remembers which source characters each
-of its characters came from, so every span refers to the original text.
+text as it stands. Disguised ones (look-alike letters, digits of other scripts, spelled-out
+digits, "name at host dot com") are found in one copy in which all disguises are undone. The
+copy remembers what it replaced, so every span refers to the original text.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,88 +76,108 @@ LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚ
 #: Spelled-out digits.
 SPELLED_DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
-_WORD_DIGIT = "|".join(SPELLED_DIGITS)
-_SPELLED_RUN = re.compile(rf"(?<![A-Za-z])(?:(?:plus[\s-]+)?(?:(?:{_WORD_DIGIT}|[0-9]+)[\s,-]+){{8,}}(?:{_WORD_DIGIT}|[0-9]+))(?![A-Za-z])", re.I)
-_SPELLED_PART = re.compile(rf"plus|{_WORD_DIGIT}|[0-9]+", re.I)
-_AT, _DOT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*|\s+at\s+|\s*@\s*", r"\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+|\."
-_SPOKEN_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:{_DOT})[A-Za-z0-9_%+-]++)*?(?:{_AT})[A-Za-z0-9-]++(?:(?:{_DOT})[A-Za-z0-9-]++)+", re.I)
-_SPOKEN_PART = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
-_SPOKEN_MARK = re.compile(r"[\s(\[{<]dot[\s)\]}>]|[(\[{<]\s*at\s*[)\]}>]|\s@|@\s", re.I)
-_REACH = 200
 
+class _PlainCharacters(dict):
+    """The ASCII character that a character looks like or stands for, digits of all scripts included; else itself."""
+
+    def __missing__(self, code: int) -> int | str:
+        char = chr(code)
+        digit = unicodedata.decimal(char, None)
+        plain = str(digit) if digit is not None else LOOK_ALIKES.get(char) or unicodedata.normalize("NFKC", char)
+        self[code] = plain if len(plain) == 1 and plain.isascii() else code
+        return self[code]
+
+
+_PLAIN = _PlainCharacters()
+_HIDDEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
+_WORD = rf"(?:{'|'.join(SPELLED_DIGITS)})\b"
+_SPELLED = re.compile(rf"\b(?:(?P<digit>{_WORD})(?:[\s,-]++(?={_WORD}))?|plus[\s-]++(?={_WORD}|[1-9][0-9]{{0,2}}[\s-]))|\+\s++(?={_WORD})", re.I | re.A)
+_OPEN, _CLOSE = r"\s*+[(\[{<]\s*+", r"\s*+[)\]}>]\s*+"
+_DOT = re.compile(rf"(?<=[A-Za-z0-9_%+-])(?:{_OPEN}(?:dot|\.){_CLOSE}|\s++dot\s++)(?=[A-Za-z0-9_%+-])", re.I | re.A)
+_HOST = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+#: A bare "at" is one only before a host that no further address begins with.
+_AT = re.compile(rf"(?<=[A-Za-z0-9._%+-])(?:{_OPEN}(?:at|@){_CLOSE}|(?:\s++at\s++|\s++@\s*+|@\s++)(?={_HOST}(?!(?:\s++at\s++|{_OPEN}at{_CLOSE}|\s*+@\s*+){_HOST})))(?=[A-Za-z0-9])", re.I | re.A)
+_BRACKETED = re.compile(r"[(\[{<]\s*+(?:at|@|dot|\.)\s*+[)\]}>]", re.A)
+
+
+def _is_marked(lowered: str) -> bool:
+    """Whether a text may hold a spoken dot, or a sign in brackets. A bare "at" counts only beside one."""
+    return "dot" in lowered or _BRACKETED.search(lowered) is not None
+
+
+class _Rewritten:
+    """A text in which pieces were replaced, one step after another; its spans lead back to the source."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.steps: list[tuple[list[int], list[tuple[int, int, int]]]] = []
+
+    def replace(self, pattern: re.Pattern, by: Callable[[re.Match], str]) -> None:
+        parts, starts, pieces, done, length = [], [], [], 0, 0
+        for m in pattern.finditer(self.text):
+            new = by(m)
+            length += m.start() - done
+            parts += [self.text[done : m.start()], new]
+            starts.append(length)
+            length += len(new)
+            done = m.end()
+            pieces.append((length, m.start(), done))
+        if pieces:
+            self.text = "".join([*parts, self.text[done:]])
+            self.steps.append((starts, pieces))
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """Where the characters from start up to end were before all replacements."""
+        last = end - 1
+        for starts, pieces in reversed(self.steps):
+            i, j = bisect_right(starts, start) - 1, bisect_right(starts, last) - 1
+            if i >= 0:
+                to, old_start, old_end = pieces[i]
+                start = old_start if start < to else old_end + start - to
+            if j >= 0:
+                to, _, old_end = pieces[j]
+                last = old_end - 1 if last < to else old_end + last - to
+        return start, last + 1
 
-class _Normalised:
-    """A rewritten text with, for each character, the source span it stands for."""
-
-    def __init__(self) -> None:
-        self.text: list[str] = []
-        self.spans: list[tuple[int, int]] = []
-
-    def put(self, char: str, start: int, end: int) -> None:
-        self.text.append(char)
-        self.spans.append((start, end))
-
-    def found(self) -> list[Span]:
-        return [(kind, self.spans[s][0], self.spans[e - 1][1]) for kind, s, e in plain_spans("".join(self.text))]
-
-
-def _fold_look_alikes(text: str) -> list[Span]:
-    """Detect in runs around characters outside ASCII that look like ASCII ones."""
-    folded = _Normalised()
-    for i, c in enumerate(text):
-        plain = LOOK_ALIKES.get(c) or (unicodedata.normalize("NFKC", c) if ord(c) > 0x2000 or c.isdigit() else c)
-        folded.put(plain if len(plain) == 1 and plain.isascii() else c, i, i + 1)
-    return folded.found()
-
-
-def _spelled_numbers(text: str) -> Iterator[Span]:
-    for run in _SPELLED_RUN.finditer(text):
-        joined = _Normalised()
-        for part in _SPELLED_PART.finditer(text, *run.span()):
-            word = part[0].lower()
-            for char in "+" if word == "plus" else SPELLED_DIGITS.get(word, word):
-                joined.put(char, *part.span())
-        yield from joined.found()
 
+def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
+    """Personal data that shows only once disguises are undone, and that reaches beyond the plain finds.
 
-def _spoken_addresses(text: str) -> Iterator[Span]:
-    free = 0
-    for hint in _SPOKEN_MARK.finditer(text):
-        if hint.start() < free:
+    Look-alike characters, spelled-out digits, spoken dots and spoken at signs are undone one
+    after another in the same copy, so they may be mixed. All steps take time in proportion to
+    the text.
+    """
+    copy = _Rewritten(text if text.isascii() else text.translate(_PLAIN))
+    if not text.isascii():
+        copy.replace(_HIDDEN, lambda m: "")
+    lowered = copy.text.lower()
+    if any(word in lowered for word in (*SPELLED_DIGITS, "plus")):
+        copy.replace(_SPELLED, lambda m: SPELLED_DIGITS[m["digit"].lower()] if m["digit"] else "+")
+    if _is_marked(lowered):
+        copy.replace(_DOT, lambda m: ".")
+        copy.replace(_AT, lambda m: "@")
+    if copy.text == text:
+        return []
+    starts = [s for _, s, _ in plain]
+    reach = list(accumulate((e for _, _, e in plain), max))
+    new: list[Span] = []
+    for kind, s, e in plain_spans(copy.text):
+        start, end = copy.source(s, e)
+        inside = bisect_right(starts, start)
+        if text[start:end] == copy.text[s:e] or (inside and reach[inside - 1] >= end) or (new and start < new[-1][2]):
             continue
-        for m in _SPOKEN_ADDRESS.finditer(text, max(free, hint.start() - _REACH), hint.end() + _REACH):
-            joined, at = _Normalised(), m.start()
-            for part in _SPOKEN_PART.finditer(text, *m.span()):
-                for i in range(at, part.start()):
-                    joined.put(text[i], i, i + 1)
-                joined.put("@" if part["at"] else ".", *part.span())
-                at = part.end()
-            for i in range(at, m.end()):
-                joined.put(text[i], i, i + 1)
-            if re.search(r"dot|[(\[{<]\s*at", m[0], re.I):  # "look at site.com" alone is prose
-                yield from joined.found()
-            free = m.end()
-
-
-_FOLDABLE = re.compile(f"[{''.join(LOOK_ALIKES)}！-～٠-٩\U0001d7ce-\U0001d7ff]")
-_LEAST_SPELLED = 3
+        source = _HIDDEN.sub("", text[start:end].translate(_PLAIN))
+        # "look at site.com" alone is prose.
+        if kind != "email" or source == copy.text[s:e] or _is_marked(source.lower()):
+            new.append((kind, start, end))
+    return new
 
 
-def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that shows only once disguises are undone and that no plain span touches."""
-    found: list[Span] = []
-    if not text.isascii() and _FOLDABLE.search(text):
-        found += _fold_look_alikes(text)
-    lowered = text.lower()
-    if any(mark in lowered for mark in ("dot", "at)", "at]", "at}", "at>")):
-        found += _spoken_addresses(text)
-    if sum(lowered.count(word) for word in SPELLED_DIGITS) >= _LEAST_SPELLED:
-        found += _spelled_numbers(text)
-    new: list[Span] = []
-    for span in sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]))):
-        if all(span[2] <= other[1] or other[2] <= span[1] for other in [*plain, *new]):
-            new.append(span)
-    return new
+def all_spans(text: str) -> tuple[list[Span], list[Span]]:
+    """The plain finds, and these together with the disguised ones in the same order."""
+    plain = plain_spans(text)
+    more = disguised_spans(text, plain)
+    return plain, sorted(plain + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else plain
 
 
 def _joined(spans: list[Span]) -> str:
@@ -163,7 +185,7 @@ def _joined(spans: list[Span]) -> str:
 
 
 _DIGEST = T.StructType([*(T.StructField(f"n_{k}", T.LongType()) for k in KINDS), T.StructField("base_sha256", T.StringType()),
-                        T.StructField("spans", T.StringType()), T.StructField("n_disguised", T.LongType())])
+                        T.StructField("spans", T.StringType()), T.StructField("n_disguised", T.LongType()), T.StructField("n_found", T.LongType())])
 
 
 @F.arrow_udf(_DIGEST)
@@ -171,13 +193,11 @@ def personal_data_digest(texts: pa.Array) -> pa.Array:
     """Counts and digest of the plain finds of each text, and all finds with the disguised ones."""
     rows = []
     for text in texts:
-        text = text.as_py() or ""
-        plain = plain_spans(text)
-        more = disguised_spans(text, plain)
+        plain, spans = all_spans(text.as_py() or "")
         kinds = [s[0] for s in plain]
-        spans = sorted(plain + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else plain
         rows.append({f"n_{k}": kinds.count(k) for k in KINDS} | {
-            "base_sha256": hashlib.sha256(_joined(plain).encode()).hexdigest(), "spans": _joined(spans), "n_disguised": len(more)})
+            "base_sha256": hashlib.sha256(_joined(plain).encode()).hexdigest(), "spans": _joined(spans),
+            "n_disguised": len(spans) - len(plain), "n_found": len(spans)})
     return pa.array(rows, to_arrow_type(_DIGEST))
 
 
@@ -187,10 +207,8 @@ def _masked(texts: pa.Array) -> pa.Array:
     for text in texts:
         text = text.as_py()
         if text:
-            plain = plain_spans(text)
-            spans = sorted(plain + disguised_spans(text, plain), key=lambda s: s[1:])
             parts, at = [], 0
-            for kind, start, end in spans:
+            for kind, start, end in sorted(all_spans(text)[1], key=lambda s: (s[1], -s[2])):
                 if start >= at:
                     parts += [text[at:start], f"[{kind}]"]
                 at = max(at, end)
@@ -208,7 +226,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Personal data in each text, one row per input row; repeated and null keys are kept.
 
     n_email, n_ip, n_card, n_phone and base_sha256 describe the plain finds; spans lists all
-    finds as kind:start:end in code points; n_disguised counts those that were disguised.
+    finds as kind:start:end in code points, and n_found counts them; n_disguised counts those
+    that were disguised. A disguised find may hold a plain one, which then covers only a part.
     A null text counts as an empty one.
     """
     return docs.select(F.col(key), personal_data_digest(F.col(text)).alias("found")).select(key, "found.*")

@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ def test_many_wildcard_rules_match_like_regular_expressions():
     ("bob [at] site (dot) org!", "email", "bob [at] site (dot) org"),
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
     ("plus four four two zero seven nine four six zero nine", "phone", "plus four four two zero seven nine four six zero nine"),
+    ("call + four four two zero seven nine four six zero nine.", "phone", "+ four four two zero seven nine four six zero nine"),
+    ("john ( at ) example.com", "email", "john ( at ) example.com"),
+    ("john [ at ] example.com", "email", "john [ at ] example.com"),
+    ("jоhn (at) exаmple.com", "email", "jоhn (at) exаmple.com"),
+    ("jо\u200bhn@example.com", "email", "jо\u200bhn@example.com"),
+    ("john@example[.]com", "email", "john@example[.]com"),
+    ("look at john dot smith at example dot com at noon", "email", "john dot smith at example dot com"),
+    ("host 192 dot 168 dot 0 dot 1", "ip", "192 dot 168 dot 0 dot 1"),
+    ("one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("card four one one one 1111 1111 1111", "card", "four one one one 1111 1111 1111"),
+    ("card ٤١١١ ١١١١ ١١١١ ١١١١", "card", "٤١١١ ١١١١ ١١١١ ١١١١"),
 ])
 def test_disguised_data_is_found_in_place(text, kind, found):
     spans = personal_data.disguised_spans(text, personal_data.plain_spans(text))
@@ -49,10 +62,46 @@ def test_disguised_data_is_found_in_place(text, kind, found):
 
 
 def test_plain_prose_has_no_disguised_data():
-    for text in ("Meet me at noon. Connect the dot at home.", "one or two or three of them", "look at site.com", ""):
+    for text in ("Meet me at noon. Connect the dot at home.", "one or two or three of them", "look at site.com", "3 apples @ 2.50 each", "two plus two", ""):
         assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == []
 
 
+@pytest.mark.parametrize("unit", ["a dot ", "a dot a at ", "a (at) b.c at ", "1 dot ", "( ", "one ", "a@", "+1 "])
+def test_long_texts_of_repeated_marks_take_linear_time(unit):
+    started = time.process_time()
+    personal_data.all_spans(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 5
+
+
+def test_plain_finds_follow_their_patterns():
+    """Random texts of the characters that matter, against the patterns searched one by one."""
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(n) <= 255 for n in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    }
+    rng = np.random.default_rng(8)
+    for letters in ("a@.-b+ ", "0125.. a", "0123456789- ", "+0123 ().-", "a1@.+- 5(é"):
+        for text in ("".join(rng.choice(list(letters), rng.integers(1, 60))) for _ in range(2000)):
+            expected = [(k, *m.span()) for k, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+            assert personal_data.plain_spans(text) == sorted(expected, key=lambda s: (s[1], list(kinds).index(s[0])))
+
+
+def test_a_disguised_find_covers_its_plain_part(spark, documents):
+    rows = documents((1, "mail jоhn@example.com now"), (2, "a@b.example dot com"))
+    assert [r[0] for r in rows.select(personal_data.mask_personal_data(F.col("text"))).collect()] == ["mail [email] now", "[email]"]
+    found = personal_data.find_personal_data(rows.union(rows)).where("doc_id = 1").collect()
+    assert [(r["n_email"], r["n_disguised"], r["n_found"], r["spans"]) for r in found] == [(1, 1, 2, "email:5:21,email:7:21")] * 2
+    assert personal_data.find_personal_data(rows.limit(0)).count() == 0
+
+
 def test_masking_keeps_the_rest(spark, documents):
     rows = documents((1, "é a@b.co, 10.0.0.1 and 4111 1111 1111 1111 or +49 30 1234567."), (2, None), (3, ""), (4, "300.1.1.1 1234"))
     found = rows.select(personal_data.mask_personal_data(F.col("text"))).collect()
