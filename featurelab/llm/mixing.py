@@ -9,13 +9,15 @@ order, over several epochs where its part exceeds what it holds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from featurelab.llm.frames import sized
+from featurelab.session import materialize
 from featurelab.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
@@ -45,35 +47,40 @@ CORPUS_TARGETS = MixTargets(
 )
 
 
-def share_out(amount: float, weights: list[float], room: list[float]) -> list[float]:
-    """Split amount by weight, none above its room; what one can't take goes to the others by weight."""
-    given = [0.0] * len(room)
-    open_ = {i for i in range(len(room)) if room[i] > 0 and weights[i] > 0}
-    while open_ and amount > 1e-9:
-        unit = amount / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * unit >= room[i] - given[i]}
-        for i in full or open_:
-            part = room[i] - given[i] if full else weights[i] * unit
-            given[i] += part
-            amount -= part
-        open_ = open_ - full if full else set()
-    return given
+def _listed(names: Mapping[str, object], name: Column, other: object) -> Column:
+    """What a parameter lists for a name, or `other`."""
+    if not names:
+        return F.lit(other)
+    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), name), F.lit(other))
 
 
-def leaf_budgets(tokens: Mapping[tuple[str, ...], int], targets: MixTargets) -> dict[tuple[str, ...], int]:
-    """Budget in tokens for each (domain, lang, source), from the tokens that each holds."""
+def share_out(children: DataFrame, parents: Sequence[str]) -> DataFrame:
+    """Add `part`: the share by `weight` of the parent's `amount`, never above the child's `room`.
 
-    def descend(path: tuple[str, ...], amount: float) -> dict[tuple[str, ...], int]:
-        level = len(path)
-        if level == len(LEVELS):
-            return {path: int(amount)}
-        names = sorted({leaf[level] for leaf in tokens if leaf[:level] == path})
-        room = [float(targets.epochs * sum(n for leaf, n in tokens.items() if leaf[: level + 1] == (*path, x))) for x in names]
-        listed = targets.weights.get(LEVELS[level], {})
-        parts = share_out(amount, [listed.get(x, 1.0) for x in names], room)
-        return {leaf: n for x, part in zip(names, parts, strict=True) for leaf, n in descend((*path, x), part).items()}
-
-    return descend((), targets.share * sum(tokens.values()))
+    What one child can't take goes to its siblings by weight. As all parts grow in proportion to
+    the weights, children fill up in the order of room by weight; a child is full if the amount
+    lasts until then.
+    """
+    siblings = Window.partitionBy(F.lit(0), *parents)
+    sooner = siblings.orderBy("fills").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    spent = F.sum("room").over(sooner) + F.col("fills") * (F.sum("weight").over(siblings) - F.sum("weight").over(sooner))
+    filled = children.withColumn("fills", F.when(F.col("weight") > 0, F.col("room") / F.col("weight")).otherwise(0.0)).withColumn("full", spent <= F.col("amount"))
+    left = F.col("amount") - F.coalesce(F.sum(F.when(F.col("full"), F.col("room"))).over(siblings), F.lit(0.0))
+    unit = F.try_divide(left, F.sum(F.when(~F.col("full"), F.col("weight"))).over(siblings))
+    return filled.withColumn("part", F.when(F.col("full"), F.col("room")).otherwise(F.col("weight") * unit)).drop("fills", "full")
+
+
+def source_budgets(held: DataFrame, targets: MixTargets) -> DataFrame:
+    """Budget in tokens of each (domain, lang, source), from the tokens n that each holds."""
+    weight = {level: _listed(targets.weights.get(level, {}), F.col(level), 1.0).cast("double") for level in LEVELS}
+    room = F.when(F.least(*weight.values()) > 0, F.col("n") * targets.epochs).otherwise(0).cast("double")
+    amount = targets.share * (held.agg(F.sum("n")).first()[0] or 0)
+    parts = None
+    for depth, level in enumerate(LEVELS):
+        children = held.groupBy(*LEVELS[: depth + 1]).agg(F.sum(room).alias("room")).withColumn("weight", weight[level])
+        children = children.join(parts, list(LEVELS[:depth])) if parts else children.withColumn("amount", F.lit(amount))
+        parts = share_out(children, LEVELS[:depth]).select(*LEVELS[: depth + 1], F.col("part").alias("amount"))
+    return parts.select(*LEVELS, F.round("amount").cast("long").alias("budget"))
 
 
 def word_count(text: Column) -> Column:
@@ -92,38 +99,33 @@ def mix_sources(docs: DataFrame, targets: MixTargets = CORPUS_TARGETS) -> DataFr
     domain, n_tokens or copies are replaced.
     """
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
-    domain = F.lit("other")
-    if targets.domains:
-        domain = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in targets.domains.items() for x in pair]), known("source")), domain)
-    leaf = F.concat_ws("\x1f", domain, known("lang"), known("source"))
     place = F.xxhash64(F.lit(targets.seed), "doc_id", "text")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("domain", "n_tokens", "copies")])
-    laid = docs.select(row.alias("row"), F.col("text").alias("text"), leaf.alias("leaf"), place.alias("place"))
+    laid = docs.select(row.alias("row"), F.col("text").alias("text"), _listed(targets.domains, known("source"), "other").alias("domain"),
+                       known("lang").alias("lang"), known("source").alias("source"), place.alias("place"))
     laid = laid.withColumn("slot", F.shiftrightunsigned("place", 64 - SLOT_BITS))
     counted = lambda frame: frame.withColumn("n", word_count(F.col("text"))).drop("text")
 
     # At most 2**SLOT_BITS rows for each source, whatever its number of documents.
-    slots = counted(laid).groupBy("leaf", "slot").agg(F.sum("n").alias("n")).where("n > 0").persist()
-    held = {tuple(r["leaf"].split("\x1f")): r["n"] for r in slots.groupBy("leaf").agg(F.sum("n").alias("n")).collect()}
-    budgets = leaf_budgets(held, targets)
-    of_leaf = lambda rows, schema: F.broadcast(docs.sparkSession.createDataFrame(rows, f"leaf string, {schema}"))
-    parts = of_leaf([("\x1f".join(k), b // held[k], b % held[k]) for k, b in budgets.items()], "epochs long, rest long")
-
-    # The slot in which a source's last epoch ends, and in it the place of the last document taken.
-    upto = F.sum("n").over(Window.partitionBy("leaf").orderBy("slot"))
-    ends = slots.join(parts.where("rest > 0"), "leaf").withColumn("upto", upto).where("upto >= rest and upto - n < rest")
-    ends = of_leaf([tuple(r) for r in ends.select("leaf", "slot", F.expr("rest - upto + n")).collect()], "slot long, left long")
-    slots.unpersist()
-    near_end = counted(laid.drop("row").join(ends, ["leaf", "slot"])).groupBy("leaf", "place", "left").agg(F.sum("n").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("leaf").orderBy("place")) - F.col("n")
-    last = near_end.withColumn("before", before).where("before < left").groupBy("leaf").agg(F.max("place").alias("last"))
-    last = of_leaf([tuple(r) for r in last.collect()], "last long")
+    slots = materialize(counted(laid).groupBy(*LEVELS, "slot").agg(F.sum("n").alias("n")).where("n > 0"))
+    held = slots.groupBy(*LEVELS).agg(F.sum("n").alias("n"))
+    parts = held.join(source_budgets(held, targets), list(LEVELS)).selectExpr(*LEVELS, "budget div n as epochs", "budget % n as rest")
+
+    # The slot in which a source's last epoch ends, what is left for it there, and the place of the last document taken.
+    upto = F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("slot"))
+    ends = slots.join(parts, list(LEVELS)).withColumn("upto", upto).where("upto >= rest")
+    ends = ends.groupBy(*LEVELS, "epochs").agg(F.min(F.struct("slot", F.expr("rest - upto + n").alias("left"))).alias("end"))
+    ends = materialize(ends.select(*LEVELS, "epochs", "end.*"))
+    near_end = counted(laid.drop("row").join(sized(ends.where("left > 0").drop("epochs")), [*LEVELS, "slot"])).groupBy(*LEVELS, "place", "left").agg(F.sum("n").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("place")) - F.col("n")
+    last = near_end.withColumn("before", before).where("before < left").groupBy(*LEVELS).agg(F.max("place").alias("last"))
+    taken = materialize(ends.select(*LEVELS, "epochs").join(last, list(LEVELS), "left").where("epochs > 0 or last is not null"))
 
     # Places are compared as unsigned numbers, in the order of their slots.
     unsigned = lambda c: F.col(c).bitwiseXOR(F.lit(-(2**63)))
     copies = F.col("epochs") + F.when(F.col("last").isNotNull() & (unsigned("place") <= unsigned("last")), 1).otherwise(0)
-    chosen = laid.join(parts, "leaf").join(last, "leaf", "left").withColumn("copies", copies).where("copies > 0")
-    return counted(chosen).where("n > 0").select("row.*", F.split_part("leaf", F.lit("\x1f"), F.lit(1)).alias("domain"), F.col("n").alias("n_tokens"), "copies")
+    chosen = laid.join(sized(taken), list(LEVELS)).withColumn("copies", copies).where("copies > 0")
+    return counted(chosen).where("n > 0").select("row.*", "domain", F.col("n").alias("n_tokens"), "copies")
 
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,21 +110,55 @@ def test_masking_keeps_the_rest(spark, documents):
     assert digest[0]["spans"] == "email:2:8,ip:10:18,card:23:42,phone:46:60" and digest[1]["spans"] == ""
 
 
-def test_shortage_goes_to_siblings_first():
+def _budgets(spark, tokens, targets):
+    held = spark.createDataFrame([(*leaf, n) for leaf, n in tokens.items()], "domain string, lang string, source string, n long")
+    return {tuple(r)[:3]: r["budget"] for r in mixing.source_budgets(held, targets).collect()}
+
+
+def test_shortage_goes_to_siblings_first(spark):
     tokens = {("d1", "en", "a"): 10, ("d1", "en", "b"): 1000, ("d2", "en", "c"): 1000}
-    budgets = mixing.leaf_budgets(tokens, mixing.MixTargets(share=400 / 2010, epochs=1))
+    budgets = _budgets(spark, tokens, mixing.MixTargets(share=400 / 2010, epochs=1))
     assert budgets == {("d1", "en", "a"): 10, ("d1", "en", "b"): 190, ("d2", "en", "c"): 200}
-    few = mixing.leaf_budgets({**tokens, ("d1", "en", "b"): 50}, mixing.MixTargets(share=400 / 1060, epochs=1))
+    few = _budgets(spark, {**tokens, ("d1", "en", "b"): 50}, mixing.MixTargets(share=400 / 1060, epochs=1))
     assert few == {("d1", "en", "a"): 10, ("d1", "en", "b"): 50, ("d2", "en", "c"): 340}
 
 
-def test_mix_takes_a_prefix_that_just_meets_each_budget(documents):
+def test_budgets_equal_sharing_node_by_node(spark):
+    """Against a plain descent that hands out each node's amount in turns until nobody can take more."""
+    rng = random.Random(6)
+    tokens = {(f"d{rng.randrange(3)}", f"l{rng.randrange(3)}", f"s{i}"): rng.choice([1, 30, 400, 9000]) for i in range(60)}
+    targets = mixing.MixTargets(share=0.7, epochs=2, weights={"domain": {"d0": 5.0}, "lang": {"l1": 0.5}, "source": {"s3": 0.0, "s4": 9.0}})
+
+    def descend(path, amount):
+        if len(path) == 3:
+            return {path: amount}
+        room, weight = {}, {}
+        for leaf, n in tokens.items():
+            if leaf[: len(path)] == path:
+                name = leaf[len(path)]
+                weight[name] = targets.weights[mixing.LEVELS[len(path)]].get(name, 1.0)
+                room[name] = room.get(name, 0) + (0 if leaf[2] == "s3" else 2 * n)
+        given = dict.fromkeys(room, 0.0)
+        while amount > 1e-7 and (hungry := [x for x in room if room[x] - given[x] > 1e-9 and weight[x]]):
+            unit = amount / sum(weight[x] for x in hungry)
+            for x in hungry:
+                part = min(weight[x] * unit, room[x] - given[x])
+                given[x] += part
+                amount -= part
+        return {leaf: n for x, part in given.items() for leaf, n in descend((*path, x), part).items()}
+
+    expected = descend((), 0.7 * sum(tokens.values()))
+    found = _budgets(spark, tokens, targets)
+    assert found.keys() == expected.keys() and all(abs(found[leaf] - n) <= 0.51 for leaf, n in expected.items())
+
+
+def test_mix_takes_a_prefix_that_just_meets_each_budget(spark, documents):
     docs = documents(*[(i, "w " * (1 + i % 7), "en", "ab"[i % 2]) for i in range(400)], (900, None), (901, " "), (902, "w", None, None))
     for share, epochs in ((0.3, 1), (1.5, 3)):
         targets = mixing.MixTargets(share=share, epochs=epochs, weights={"source": {"a": 3.0}})
         rows = mixing.mix_sources(docs.withColumn("copies", F.lit("clash")), targets).collect()
         held = {("other", "en", s): sum(1 + i % 7 for i in range(400) if "ab"[i % 2] == s) for s in "ab"} | {("other", "unknown", "unknown"): 1}
-        for leaf, budget in mixing.leaf_budgets(held, targets).items():
+        for leaf, budget in _budgets(spark, held, targets).items():
             taken = sum(r["n_tokens"] * r["copies"] for r in rows if (r["source"] or "unknown") == leaf[2])
             assert budget <= taken < budget + 7 or taken == budget
     assert mixing.mix_sources(docs.limit(0)).count() == 0
