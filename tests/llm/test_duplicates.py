@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm import contamination, near_duplicates, passages, vector_graph
 from featurelab.llm.fm_index import FmIndex
+from featurelab.llm.frames import sized
 
 
 def _groups(nodes, linked):
@@ -88,6 +89,20 @@ def test_a_notice_in_many_surroundings_is_indexed_once(documents, monkeypatch):
     assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 60 if i else 0 for i in range(40)}
 
 
+def test_repeats_that_touch_are_one_span(documents):
+    words = [f"w{x}" for x in np.random.default_rng(10).integers(0, 100_000, 400)]
+    text = " ".join(words)
+    docs = documents((1, text), (2, f"{text} end"), (3, f"new {' '.join(words[:90])} other {' '.join(words[100:200])}"))
+    spans = sorted(sorted(tuple(s) for s in r["spans"]) for r in passages.repeated_passages(docs).collect())
+    assert spans == [[(0, 400)], [(1, 91), (92, 192)]]
+
+
+def test_few_rows_with_long_lists_are_not_broadcast(spark):
+    short, long = (spark.range(60).select("id", F.sequence(F.lit(1), F.lit(n)).alias("places")) for n in (10, 250_000))
+    assert sized(short) is not short
+    assert sized(long) is long
+
+
 def test_index_finds_what_a_scan_finds():
     rng = np.random.default_rng(8)
     texts = [rng.integers(0, 3, n).astype(np.uint64) for n in (40, 1, 25, 60)]
