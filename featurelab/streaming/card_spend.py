@@ -28,6 +28,8 @@ CARD_SCHEMA = T.StructType([
     T.StructField("rng_importe", T.DoubleType()), T.StructField("ts_carga", T.TimestampType()),
 ])
 RAW_COLS = [f.name for f in CARD_SCHEMA.fields]
+#: Rows of a month that one batch writes to one file, about.
+FILE_ROWS = 2_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,10 +70,12 @@ def fold_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
         fresh = rows.join(seen, ["data_month", "row_key"], "left_anti")
     else:
         fresh = rows
-    fresh.write.mode("append").partitionBy("data_month").parquet(rows_path)
+    # A month's rows meet in a few tasks; otherwise each task would leave a small file in every month.
+    parts = F.pmod(F.xxhash64("row_key"), F.lit(rows.count() // FILE_ROWS + 1))
+    fresh.repartition("data_month", parts).write.mode("append").partitionBy("data_month").parquet(rows_path)
     rows.unpersist()
     stored = spark.read.parquet(rows_path).where(F.col("data_month").isin(months))
-    (monthly_totals(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (monthly_totals(stored).hint("rebalance", F.col("data_month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("data_month").parquet(totals_path))
 
 

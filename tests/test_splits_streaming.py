@@ -67,6 +67,15 @@ def test_card_stream_counts_repeats_once_across_restarts(spark, tmp_path):
     assert os.path.isdir(ckpt)
 
 
+def test_a_batch_leaves_one_small_file_per_month(spark, tmp_path):
+    month = F.concat(F.lit("1/"), (F.col("id") % 6 + 1).cast("string"), F.lit("/2020"))
+    rows = spark.range(0, 600, 1, 4).select(F.col("id").cast("string").alias("cod_cliente"), month.alias("mes_data"))
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CS.CARD_SCHEMA])
+    CS.fold_batch(spark, rows, str(tmp_path))
+    assert [len(list(tmp_path.glob(f"{table}/*/*.parquet"))) for table in ("rows", "totals")] == [6, 6]
+    assert CS.read_totals(spark, str(tmp_path)).count() == 600
+
+
 def test_card_rows_are_told_apart_by_microseconds_and_not_by_time_zone(spark):
     row = "'A' cod_cliente, '01/03/2019' mes_cotizacion, '01/02/2019' mes_data, 't' id_tarjeta, 'PEN' cd_divisa, cast(null as string) tp_tarjeta, 1.5D rng_importe"
     times = "timestamp_micros(1550000000000001), timestamp_micros(1550000000000002), timestamp_micros(1550000000000002)"
