@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab import session
 from featurelab.operators import models
 from featurelab.operators.ordered import sequence_numbers
 from featurelab.plans import case_models
@@ -14,6 +15,13 @@ def test_refit_on_top_features_covers_every_fold(spark, data_root):
     assert all(0 <= r["accuracy"] <= 1 for r in folds)
 
 
+def test_parts_of_training_rows_do_not_grow_with_the_table(spark, data_root, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 200, raising=False)
+    train, _ = case_models.split_cases(spark, f"{data_root}/sf0.01")
+    for rows in (train, case_models._with_folds(train)):
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 300
+
+
 def test_row_numbers_do_not_depend_on_shuffle_partitions(spark):
     rows = spark.range(1000).withColumn("g", F.col("id") % 3)
     before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
