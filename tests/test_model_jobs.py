@@ -62,3 +62,16 @@ def test_tuning_finds_a_planted_signal(spark):
         found = models.mark_best(models.cross_validated_auc(table, prep, settings)).collect()
         assert len(found) == 3 and all(low <= r["mean_auc"] <= high and r["std_auc"] >= 0 for r in found)
         assert sorted(r["family"] for r in found if r["best"]) == ["forest", "logistic"]
+
+
+def test_fits_run_on_stored_vectors(spark):
+    """A fit runs a job per step, so the rows it gets must not carry the plan of their preparation."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(float(i % 2), float(i * 7 % 10), i // 2 % 5) for i in range(100)]
+    table = spark.createDataFrame(rows, "label double, a double, fold int")
+    prep = Pipeline(stages=[VectorAssembler(inputCols=["a"], outputCol="features")])
+    for part in (part for fold in models.fold_vectors(table, prep) for part in fold):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("LogicalRDD") and len(plan.splitlines()) == 1 and models.vector_size(part) == 1
