@@ -31,6 +31,18 @@ def test_selector_drops_what_is_planted(planted):
     assert {r[0] for r in report.where("dropped").select("col_name").distinct().collect()} == set(dropped)
 
 
+def test_groups_share_the_passes_and_select_as_if_alone(spark, planted):
+    """Made-up groups: the second one's label has nothing to do with the signal."""
+    half = planted.withColumn("part", F.lit(1)).unionByName(planted.withColumn("part", F.lit(2)).withColumn("label", (F.col("sparse").isNull()).cast("double")))
+    selector, jobs = FeatureSelector(NUMERIC, CATEGORICAL), spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    alone = {str(part): selector.fit(half.where(F.col("part") == part)).dropped() for part in (1, 2)}
+    separate, before = jobs() - before, jobs()
+    found = {part: stage.dropped() for part, stage in selector.fit_groups(half, "part").items()}
+    assert found == alone and alone["1"] != alone["2"]
+    assert jobs() - before < 0.8 * separate
+
+
 def test_vector_lacks_dropped_columns_and_survives_storage(planted, tmp_path):
     fitted = SelectedFeatures(NUMERIC, CATEGORICAL, countCols=["counts"]).fit(planted)
     fitted.write().save(f"{tmp_path}/stages")
