@@ -76,3 +76,11 @@ def test_forest_recovers_planted_signal(spark):
     from featurelab.operators.evaluation import auc_gini
     scored = M.positive_probability(model.transform(data)).withColumn("y", F.col("label").cast("int"))
     assert auc_gini(scored, "y", "score").first()["auc"] > 0.95
+
+
+def test_small_tables_share_the_cores_between_more_fits(spark):
+    from featurelab.operators.models import fits_at_once
+
+    cores = spark.sparkContext.defaultParallelism
+    assert fits_at_once(spark.range(9).coalesce(1), least=1) == min(cores, 12)
+    assert fits_at_once(spark.range(9).repartition(cores), least=1) == 1
